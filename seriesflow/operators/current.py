@@ -31,6 +31,21 @@ def latest_line(order_cols=("release_loaded_at", "release_id", "line_no"), value
     return F.max(F.struct(*order_cols, value)).alias("_latest")
 
 
+def keep_latest(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """One row per series and month from lines carrying ``release_loaded_at``.
+
+    The line of the latest release wins: greatest landing time, then release_id,
+    then line_no. Keeping the latest is idempotent and order-free, so lines may be
+    merged in any order and any number of times with the same result.
+    """
+    merged = rows.groupBy(*keys, "year", "month").agg(latest_line())
+    return merged.select(*keys, "year", "month",
+                         F.col("_latest.value").alias("value"),
+                         F.col("_latest.release_id").alias("release_id"),
+                         F.col("_latest.line_no").alias("line_no"),
+                         F.col("_latest.release_loaded_at").alias("release_loaded_at"))
+
+
 def current_values(clean: DataFrame, releases: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """One row per series and month: the line of the latest release wins.
 
@@ -40,11 +55,7 @@ def current_values(clean: DataFrame, releases: DataFrame, keys=SERIES_KEYS) -> D
     series (as ``validated_lines`` leaves it) the grouping needs no further shuffle.
     """
     rows = with_release_order(clean.where(F.col("month").isNotNull()), releases)
-    merged = rows.groupBy(*keys, "year", "month").agg(latest_line())
-    return merged.select(*keys, "year", "month",
-                         F.col("_latest.value").alias("value"),
-                         F.col("_latest.release_id").alias("release_id"),
-                         F.col("_latest.line_no").alias("line_no"))
+    return keep_latest(rows, keys).drop("release_loaded_at")
 
 
 def append_missing(existing: DataFrame, incoming: DataFrame,
