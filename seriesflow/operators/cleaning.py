@@ -31,12 +31,14 @@ def rejection_reason(year="year", month="month", value="value"):
     )
 
 
-def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """Distinct landed lines with their validation outcome, hash-partitioned by series.
+def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS, dedupe: bool = True) -> DataFrame:
+    """Landed lines with their validation outcome, hash-partitioned by series.
 
-    Repeated lines are exact copies, so ``distinct`` keeps one of each. The shuffle by
-    series happens here, once: every later per-series grouping, window or join on the
-    series keys reuses this partitioning instead of shuffling again.
+    Repeated lines are exact copies, so ``distinct`` keeps one of each; callers that
+    merge lines by latest release (where copies cannot change the result) may pass
+    ``dedupe=False`` to skip it and let unused columns be pruned from the scan. The
+    shuffle by series happens here, once: every later per-series grouping, window or
+    join on the series keys reuses this partitioning instead of shuffling again.
 
     Columns: the landed columns with ``territory`` and ``value`` cleaned (value as
     DOUBLE), plus ``territory_landed`` and ``value_landed`` as landed and ``reason``.
@@ -51,7 +53,8 @@ def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
         F.col("value").alias("value_landed"),
         rejection_reason().alias("reason"),
     )
-    return lines.repartition(*keys).distinct()
+    lines = lines.repartition(*keys)
+    return lines.distinct() if dedupe else lines
 
 
 def clean_lines(validated: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ def releases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_values(spark: SparkSession, folder: str) -> DataFrame:
-    return current.current_values(clean_lines(spark, folder), releases(spark, folder))
+    """Current values; copies of a line cannot change which line is latest, so the
+    merge skips the distinct step and reads only the columns it needs."""
+    lines = cleaning.validated_lines(read_table(spark, folder, "wage_obs"), dedupe=False)
+    return current.current_values(cleaning.clean_lines(lines), releases(spark, folder))
 
 
 def annual_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,3 +50,16 @@ def assert_same_rows(df, folder, sql, places=4):
         extra = list((g - e).items())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"missing {missing}; unexpected {extra}")
+
+
+def rank_distance(sorted_vals, x, eps=1e-9):
+    """Distance from the middle rank (n - 1) / 2 to the rank span of ``x`` among the values.
+
+    A value in the list spans the positions of its copies; a value between two
+    neighbours sits half-way between their positions.
+    """
+    below = sum(1 for v in sorted_vals if v < x - eps)
+    at_most = sum(1 for v in sorted_vals if v <= x + eps)
+    lo, hi = (below, at_most - 1) if at_most > below else (below - 0.5, below - 0.5)
+    middle = (len(sorted_vals) - 1) / 2
+    return max(0.0, lo - middle, middle - hi)
