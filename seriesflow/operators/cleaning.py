@@ -31,19 +31,13 @@ def rejection_reason(year="year", month="month", value="value"):
     )
 
 
-def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS, dedupe: bool = True) -> DataFrame:
-    """Landed lines with their validation outcome, hash-partitioned by series.
-
-    Repeated lines are exact copies, so ``distinct`` keeps one of each; callers that
-    merge lines by latest release (where copies cannot change the result) may pass
-    ``dedupe=False`` to skip it and let unused columns be pruned from the scan. The
-    shuffle by series happens here, once: every later per-series grouping, window or
-    join on the series keys reuses this partitioning instead of shuffling again.
+def validate_rows(wage_obs: DataFrame) -> DataFrame:
+    """Landed lines with their validation outcome, row by row and without a shuffle.
 
     Columns: the landed columns with ``territory`` and ``value`` cleaned (value as
     DOUBLE), plus ``territory_landed`` and ``value_landed`` as landed and ``reason``.
     """
-    lines = wage_obs.select(
+    return wage_obs.select(
         "release_id", "line_no", "variable",
         F.trim("territory").alias("territory"),
         "breakdown", "unit", "year", "month",
@@ -53,7 +47,19 @@ def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS, dedupe: bool = True)
         F.col("value").alias("value_landed"),
         rejection_reason().alias("reason"),
     )
-    lines = lines.repartition(*keys)
+
+
+def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS, dedupe: bool = True) -> DataFrame:
+    """Landed lines with their validation outcome, hash-partitioned by series.
+
+    Repeated lines are exact copies, so ``distinct`` keeps one of each; callers that
+    merge lines by latest release (where copies cannot change the result) may pass
+    ``dedupe=False`` to skip it and let unused columns be pruned from the scan. The
+    shuffle by series happens here, once: every later per-series grouping, window or
+    join on the series keys reuses this partitioning instead of shuffling again.
+    Columns as in ``validate_rows``.
+    """
+    lines = validate_rows(wage_obs).repartition(*keys)
     return lines.distinct() if dedupe else lines
 
 
