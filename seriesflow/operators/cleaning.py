@@ -49,17 +49,20 @@ def validate_rows(wage_obs: DataFrame) -> DataFrame:
     )
 
 
-def validated_lines(wage_obs: DataFrame, keys=SERIES_KEYS, dedupe: bool = True) -> DataFrame:
-    """Landed lines with their validation outcome, hash-partitioned by series.
-
-    Repeated lines are exact copies, so ``distinct`` keeps one of each; callers that
-    merge lines by latest release (where copies cannot change the result) may pass
-    ``dedupe=False`` to skip it and let unused columns be pruned from the scan. The
-    shuffle by series happens here, once: every later per-series grouping, window or
-    join on the series keys reuses this partitioning instead of shuffling again.
-    Columns as in ``validate_rows``.
+def validated_lines(wage_obs: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Landed lines with their validation outcome; repeated lines kept once.
+
+    Repeated lines are exact copies, so ``distinct`` keeps one of each. Callers that
+    merge lines by latest release (where copies cannot change the result) pass
+    ``dedupe=False`` to skip it and let unused columns be pruned from the scan.
+
+    Nothing here shuffles the lines by series. Every later grouping (the distinct
+    here, the merge into current values, audits) combines rows map-side before its
+    shuffle, so a series, a period or a group of copies holding a large share of all
+    lines is reduced to one row per task before it is sent anywhere. Columns as in
+    ``validate_rows``.
     """
-    lines = validate_rows(wage_obs).repartition(*keys)
+    lines = validate_rows(wage_obs)
     return lines.distinct() if dedupe else lines
 
 
@@ -83,12 +86,12 @@ def key_violations(wage_obs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Natural keys (series, year, month) seen more than once or with a null period part.
 
     Counts every landed row, copies included; ``releases`` is the number of distinct
-    files that sent the key. Both levels of grouping run on one shuffle by series.
+    files that sent the key. Rows are counted map-side per key and release before
+    any shuffle, so a key landed many times is reduced in every task first.
     """
     rows = wage_obs.select(*[F.trim(k).alias(k) if k == "territory" else F.col(k) for k in keys],
                            "year", "month", "release_id")
-    per_release = (rows.repartition(*keys)
-                   .groupBy(*keys, "year", "month", "release_id").agg(F.count("*").alias("n")))
+    per_release = rows.groupBy(*keys, "year", "month", "release_id").agg(F.count("*").alias("n"))
     per_key = per_release.groupBy(*keys, "year", "month").agg(
         F.sum("n").alias("count"), F.count("*").alias("releases"))
     return per_key.where(

@@ -51,8 +51,9 @@ def current_values(clean: DataFrame, releases: DataFrame, keys=SERIES_KEYS) -> D
 
     Releases are ordered by their landing time, ties by release_id, then by line_no
     within a release. The winning value is kept even when it is null. Lines without a
-    month, or whose release is unknown, are left out. When ``clean`` is partitioned by
-    series (as ``validated_lines`` leaves it) the grouping needs no further shuffle.
+    month, or whose release is unknown, are left out. The merge is a partial
+    aggregate: each task keeps its latest line per period before the shuffle, so
+    revisions and copies of a period never pile up in one task.
     """
     rows = with_release_order(clean.where(F.col("month").isNotNull()), releases)
     return keep_latest(rows, keys).drop("release_loaded_at")

@@ -30,7 +30,7 @@ def join_price_index(current: DataFrame, index: DataFrame, on=("year",)) -> Data
 
     Years without an index row drop out; an index row with a null index is kept. The
     index has one row per year (and region), so it is broadcast behind a size check
-    and the values keep their partitioning by series.
+    and the monthly values are not shuffled for the join.
     """
     on = list(on)
     idx = broadcast_if_small(index.select(*on, "index_value"))

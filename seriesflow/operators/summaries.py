@@ -1,8 +1,8 @@
 """Per-series summaries by year and month: means, medians, coverage and smoothing.
 
-Inputs are one row per series and month (the current table) unless stated. All
-groupings and windows are keyed by the series first, so they run on the input's
-partitioning by series without another shuffle.
+Inputs are one row per series and month (the current table) unless stated, so a
+series holds at most one row per month and per-series windows stay small. Inputs
+of raw lines are first reduced per period with partial aggregates.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -39,12 +39,20 @@ def annual_median(current: DataFrame, keys=SERIES_KEYS, value="value") -> DataFr
 
 
 def monthly_mean_latest(clean: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """Mean per month of each series' latest year over all lines, revisions included."""
-    rows = clean.where(F.col("month").isNotNull())
-    rows = rows.withColumn("_latest", F.max("year").over(Window.partitionBy(*keys)))
-    return (rows.where(F.col("year") == F.col("_latest"))
-            .groupBy(*keys, "year", "month")
-            .agg(F.avg("value").alias("mean_value"), F.count("*").alias("n_rows")))
+    """Mean per month of each series' latest year over all lines, revisions included.
+
+    Lines are first summed per period (map-side, before the shuffle); the latest
+    year is then found on one row per period, so a period sent many times costs no
+    more than one row per task.
+    """
+    per_period = (clean.where(F.col("month").isNotNull())
+                  .groupBy(*keys, "year", "month")
+                  .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"),
+                       F.count("*").alias("n_rows")))
+    latest = F.max("year").over(Window.partitionBy(*keys))
+    rows = per_period.withColumn("_latest", latest).where(F.col("year") == F.col("_latest"))
+    return rows.select(*keys, "year", "month",
+                       F.try_divide(F.col("_sum"), F.col("_n")).alias("mean_value"), "n_rows")
 
 
 def order_by_period(annual: DataFrame, keys=SERIES_KEYS, period="year") -> DataFrame:
