@@ -143,3 +143,27 @@ def release_changes(clean: DataFrame, releases: DataFrame, keys=SERIES_KEYS) ->
     out = monthly.join(counts, "release_id", "left")
     return out.select("release_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                       for c in ("new_periods", "revised_periods", "unchanged")])
+
+
+def release_lags(clean: DataFrame, releases: DataFrame) -> DataFrame:
+    """Per monthly release: its latest period and how long publication and landing took.
+
+    ``days_after_period_end`` counts days from the last day of the release's latest
+    period to its publication date; ``hours_to_land`` the hours from publication to
+    landing. The latest period is a partial aggregate per release, so a release
+    holding most lines is reduced map-side; a release without dated lines keeps
+    null periods.
+    """
+    latest = (clean.where(F.col("month").isNotNull()).groupBy("release_id")
+              .agg(F.max(F.col("year") * 12 + F.col("month") - 1).alias("_m")))
+    monthly = releases.where(F.col("kind") == "monthly").select(
+        "release_id", "source_file", "published_at", "loaded_at")
+    rows = monthly.join(latest, "release_id", "left")
+    year = F.floor(F.col("_m") / 12).cast("int")
+    month = (F.col("_m") % 12 + 1).cast("int")
+    period_end = F.last_day(F.make_date(year, month, F.lit(1)))
+    hours = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("loaded_at")) / F.lit(3.6e9)
+    return rows.select(
+        "release_id", "source_file", year.alias("period_year"), month.alias("period_month"),
+        F.datediff(F.to_date("published_at"), period_end).alias("days_after_period_end"),
+        hours.alias("hours_to_land"))

@@ -105,3 +105,24 @@ def regional_nominal_vs_real(current: DataFrame, annual_index: DataFrame, keys=S
                               on=("_region", "year"))
     return nominal_vs_real(deflate(joined), keys)
 
+
+
+def real_wage_level(annual: DataFrame, annual_index: DataFrame, keys=SERIES_KEYS,
+                    variable=NATIONAL_CPI_VARIABLE, base_year=BASE_YEAR) -> DataFrame:
+    """Annual means in base-year prices of each series' own region.
+
+    Each region's consumer price index is chained into a price level (base year =
+    100; null when the chain to the base year has a gap or the region has no base
+    year), and a series' annual mean is divided by the level of its region and
+    year. Years without an index row for the region drop out. The levels are one
+    row per region and year, so they are broadcast behind a size check and the
+    annual means are not shuffled for the join.
+    """
+    regional = index_series(annual_index, variable)
+    levels = chain_price_level(regional, group=("territory",), base_year=base_year,
+                               require_base_row=True, index_col="index_value")
+    levels = broadcast_if_small(levels.select(F.col("territory").alias("_region"), "year", "price_level"))
+    joined = annual.withColumn("_region", region_of()).join(levels, ["_region", "year"])
+    return joined.select(
+        *keys, "year", F.col("mean_value").alias("nominal_mean"), "price_level",
+        (safe_ratio("mean_value", "price_level") * F.lit(100.0)).alias("real_mean"))
