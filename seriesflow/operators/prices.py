@@ -126,3 +126,25 @@ def real_wage_level(annual: DataFrame, annual_index: DataFrame, keys=SERIES_KEYS
     return joined.select(
         *keys, "year", F.col("mean_value").alias("nominal_mean"), "price_level",
         (safe_ratio("mean_value", "price_level") * F.lit(100.0)).alias("real_mean"))
+
+
+def regional_price_gap(annual_index: DataFrame, national=NATIONAL_TERRITORY,
+                       base_year=BASE_YEAR) -> DataFrame:
+    """Each region's chained price level against the national level of the same category.
+
+    Levels are chained per price category and territory (base year = 100). For
+    every region and year that has a national level of the same category,
+    ``gap_pct`` is how far the regional level lies above the national one, in
+    percent: positive where prices rose faster than nationally since the base year.
+    The national levels are one row per category and year, broadcast behind a size
+    check.
+    """
+    levels = chain_price_level(annual_index, base_year=base_year)
+    is_national = F.col("territory") == national
+    nat = broadcast_if_small(levels.where(is_national).select(
+        "variable", "year", F.col("price_level").alias("national_level")))
+    regional = levels.where(~is_national).join(nat, ["variable", "year"])
+    gap = safe_ratio("price_level", "national_level") * F.lit(100.0) - F.lit(100.0)
+    return regional.select("variable", F.col("territory").alias("region"), "year",
+                           F.col("price_level").alias("regional_level"), "national_level",
+                           gap.alias("gap_pct"))
