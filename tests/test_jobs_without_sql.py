@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from seriesflow.operators import seasonal
 from seriesflow.plans import crosssection, inputs
+from seriesflow.plans import seasonal as seasonal_jobs
 from tests.compare import rank_distance
 from tests.conftest import data_folder
 from tests.fixtures import current_frame
 
-FOLDER = data_folder("sf0.01")
+FOLDERS = ["sf0.01", "odd"]
 
 
-def test_approx_median_rank_within_one_percent(spark):
+@pytest.mark.parametrize("name", FOLDERS)
+def test_approx_median_rank_within_one_percent(spark, name):
+    folder = data_folder(name)
     got = {(r["variable"], r["unit"], r["year"]): (r["median_value"], r["n_values"])
-           for r in crosssection.approx_median_by_variable(spark, FOLDER).collect()}
-    current = inputs.current_values(spark, FOLDER).where(F.col("value").isNotNull())
+           for r in crosssection.approx_median_by_variable(spark, folder).collect()}
+    current = inputs.current_values(spark, folder).where(F.col("value").isNotNull())
     groups = {}
     for r in current.select("variable", "unit", "year", "value").collect():
         groups.setdefault((r[0], r[1], r[2]), []).append(r[3])
@@ -28,10 +31,12 @@ def test_approx_median_rank_within_one_percent(spark):
         assert rank_distance(vals, med, 1e-6) <= 0.01 * n
 
 
-def test_approx_distinct_within_three_percent(spark):
+@pytest.mark.parametrize("name", FOLDERS)
+def test_approx_distinct_within_three_percent(spark, name):
+    folder = data_folder(name)
     got = {(r["variable"], r["year"]): r["series"]
-           for r in crosssection.approx_distinct_series(spark, FOLDER).collect()}
-    exact = (inputs.current_values(spark, FOLDER).groupBy("variable", "year")
+           for r in crosssection.approx_distinct_series(spark, folder).collect()}
+    exact = (inputs.current_values(spark, folder).groupBy("variable", "year")
              .agg(F.count_distinct("territory", "breakdown", "unit").alias("n")).collect())
     for r in exact:
         assert abs(got[(r["variable"], r["year"])] - r["n"]) <= 0.03 * r["n"]
@@ -69,3 +74,16 @@ def test_forecast_beats_naive_on_held_out_year(spark):
     assert max(err) < 0.01
     assert sum(err) < sum(naive)
     assert all(math.isfinite(e) for e in err)
+
+
+def test_seasonal_jobs_on_odd_tables_give_finite_factors_and_twelve_horizons(spark):
+    folder = data_folder("odd")
+    adjusted = seasonal_jobs.seasonal_adjustment(spark, folder)
+    assert adjusted.columns == ["variable", "territory", "breakdown", "unit", "year", "month", "value",
+                                "trend", "seasonal_factor", "adjusted_value"]
+    factors = [r[0] for r in adjusted.select("seasonal_factor").where(F.col("seasonal_factor").isNotNull()).collect()]
+    assert factors and all(math.isfinite(f) and f > 0 for f in factors)
+    forecast = seasonal_jobs.wage_forecast(spark, folder)
+    horizons = forecast.groupBy("variable", "territory", "breakdown", "unit").agg(
+        F.count("*").alias("n"), F.min("horizon").alias("lo"), F.max("horizon").alias("hi")).collect()
+    assert horizons and all((r["n"], r["lo"], r["hi"]) == (12, 1, 12) for r in horizons)
