@@ -78,14 +78,16 @@ def chain_price_level(index: DataFrame, group=("variable", "territory"), base_ye
     return index.withColumn("price_level", level.cast("double"))
 
 
-def constant_price_series(annual: DataFrame, national_index: DataFrame, keys=SERIES_KEYS,
+def constant_price_series(annual: DataFrame, price_index: DataFrame, keys=SERIES_KEYS,
                           base_year=BASE_YEAR) -> DataFrame:
-    """Annual means in base-year prices, for years that have a national index row.
+    """Annual means in base-year prices, for years that have a row of the price index.
 
-    ``national_index`` is (year, index_value), one row per year.
+    ``price_index`` is one price series as (territory, year, index_value), one row
+    per year, such as ``index_series`` gives for the national index. The chain runs
+    per territory, so the window is partitioned by the series it follows.
     """
-    levels = chain_price_level(national_index.withColumn("_g", F.lit(1)), group=("_g",),
-                               base_year=base_year, require_base_row=False, index_col="index_value")
+    levels = chain_price_level(price_index, group=("territory",), base_year=base_year,
+                               require_base_row=False, index_col="index_value")
     levels = broadcast_if_small(levels.select("year", "price_level"))
     return annual.join(levels, "year").select(
         *keys, "year", "price_level",
