@@ -162,6 +162,32 @@ ANNUAL_CHANGE_SQL = f"""WITH {ANNUAL_MEANS_SQL}{_CHANGE_SQL}
 SELECT {K}, year, round(change_pct, 6) AS change_pct FROM change"""
 
 
+def wage_growth_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual change of each variable's mean over series, split into regional contributions."""
+    return rounded(trends.growth_decomposition(inputs.annual_means(spark, folder)))
+
+
+WAGE_GROWTH_DECOMPOSITION_SQL = f"""WITH {ANNUAL_MEANS_SQL},
+r AS (SELECT variable, unit, year, substr(territory, 1, 4) AS region, sum(mean_value) AS s, count(*) AS n
+      FROM annual WHERE mean_value IS NOT NULL GROUP BY ALL),
+t AS (SELECT variable, unit, year, sum(mean_value) AS ts, count(*) AS tn
+      FROM annual WHERE mean_value IS NOT NULL GROUP BY ALL),
+p AS (SELECT coalesce(c.variable, q.variable) AS variable, coalesce(c.unit, q.unit) AS unit,
+             coalesce(c.year, q.year + 1) AS year, coalesce(c.region, q.region) AS region,
+             c.s, c.n, q.s AS ps
+      FROM r c FULL OUTER JOIN r q ON q.variable = c.variable AND q.unit = c.unit
+        AND q.year + 1 = c.year AND q.region = c.region)
+SELECT p.variable, p.unit, p.year, p.region,
+       round(coalesce(p.n, 0) / cur.tn, 6) AS share,
+       round(p.s / p.n, 6) AS region_mean,
+       round(CASE WHEN pt.ts <> 0 THEN (coalesce(p.s, 0) / cur.tn - coalesce(p.ps, 0) / pt.tn)
+                                       / (pt.ts / pt.tn) * 100 END, 6) AS contribution_pct,
+       round(CASE WHEN pt.ts <> 0 THEN (cur.ts / cur.tn - pt.ts / pt.tn) / (pt.ts / pt.tn) * 100 END, 6)
+         AS total_change_pct
+FROM p JOIN t cur ON cur.variable = p.variable AND cur.unit = p.unit AND cur.year = p.year
+       JOIN t pt ON pt.variable = p.variable AND pt.unit = p.unit AND pt.year + 1 = p.year"""
+
+
 def annual_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares trend of each series' annual means, with R² and direction."""
     return rounded(trends.annual_trend(inputs.annual_means(spark, folder)))
