@@ -82,10 +82,13 @@ def constant_price_series(annual: DataFrame, price_index: DataFrame, keys=SERIES
                           base_year=BASE_YEAR) -> DataFrame:
     """Annual means in base-year prices, for years that have a row of the price index.
 
-    ``price_index`` is one price series as (territory, year, index_value), one row
-    per year, such as ``index_series`` gives for the national index. The chain runs
-    per territory, so the window is partitioned by the series it follows.
+    ``price_index`` is one price series, one row per year: (territory, year,
+    index_value) as ``index_series`` gives for the national index, or just (year,
+    index_value). With a territory the chain's window is partitioned by it; without
+    one the series is chained as a whole, which is one small row per year.
     """
+    if "territory" not in price_index.columns:
+        price_index = price_index.withColumn("territory", F.lit(None).cast("string"))
     levels = chain_price_level(price_index, group=("territory",), base_year=base_year,
                                require_base_row=False, index_col="index_value")
     levels = broadcast_if_small(levels.select("year", "price_level"))
