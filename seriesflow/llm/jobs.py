@@ -2,10 +2,11 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, wordpiece
+from . import bpe, quality, toxicity, wordpiece
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names, for token ids and counts.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -25,3 +26,30 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word pieces of each document."""
     return wordpiece.count_pieces(read_table(spark, folder, "documents"), vocabulary_path())
+
+
+def labels_to_learn_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels without the quarter of the documents that is held out to measure accuracy."""
+    return read_table(spark, folder, "labels").where(~held_out("doc_id"))
+
+
+def held_out(column: str) -> Column:
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with its held-out flag and predicted label."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.train_on_documents(documents, labels_to_learn_from(spark, folder))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its form, its source and the language within the source."""
+    documents = read_table(spark, folder, "documents")
+    weights = quality.train_on_documents(documents, labels_to_learn_from(spark, folder))
+    return quality.score_documents(documents, weights).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score",
+        (F.col("score") >= quality.LEAST_QUALITY).alias("kept"))
