@@ -6,11 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, quality, toxicity, wordpiece
+from . import bpe, mixing, near_duplicates, quality, toxicity, wordpiece
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names, for token ids and counts.
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+#: Shares of all tokens that a training mixture is to have; the rest goes to what isn't named.
+MIXTURE = {
+    "source": {"src0": 0.2},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "topic": {"legal": 0.05, "contact": 0.15},
+}
+#: Part of all tokens that the mixture keeps.
+MIXTURE_PART = 0.6
+
 
 def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
@@ -53,3 +62,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_documents(documents, weights).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= quality.LEAST_QUALITY).alias("kept"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document's shingle set and the class of near duplicates it is in."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be in the training mixture, and whether it is."""
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", "source", "lang", mixing.topic().alias("topic"), mixing.word_count().alias("n_tokens"))
+    return (mixing.with_chance(documents, MIXTURE, "n_tokens", MIXTURE_PART)
+            .withColumn("chosen", mixing.drawn("chance")))
