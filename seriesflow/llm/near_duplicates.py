@@ -34,7 +34,7 @@ from .components import components
 from .shingles import SLICE_BYTES, shingle_sets
 
 #: Shingles that are brought together at once, when posting and when comparing.
-POSTED_AT_ONCE = 2_000_000
+POSTED_AT_ONCE = 1_000_000
 BLOCK_SHINGLES = 1_500_000
 #: Matches that a lengthened prefix may ask for.
 MATCHES = (1, 2, 4, 8, 16, 32)
@@ -81,14 +81,15 @@ def repeated_shingles(documents: DataFrame, buckets: int) -> DataFrame:
             yield posted(np.array(ids), sets, buckets)
 
     return (documents.selectExpr("cast(doc_id as bigint) doc_id", "text")
-            .mapInArrow(post, "bucket bigint, ids binary, owners binary, shingles binary")
-            .groupBy("bucket").applyInArrow(count_repeated, "doc_id bigint, hits bigint"))
+            .mapInArrow(post, "origin bigint, bucket bigint, ids binary, owners binary, shingles binary")
+            .groupBy("bucket").applyInArrow(count_repeated, "origin bigint, ids binary, hits binary")
+            .groupBy("origin").applyInArrow(sum_hits, "doc_id bigint, hits bigint"))
 
 
 def posted(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     """One row per bucket of shingles: their last five bytes and the documents they are from.
 
-    Shingles found in several of the documents have no owner. Rows without shingles carry
+    ``origin`` tells these documents from those of other calls. Shingles found in several of the documents have no owner. Rows without shingles carry
     the documents that own those, once for each.
     """
     shingles = np.concatenate(sets)
@@ -110,14 +111,17 @@ def posted(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.RecordBa
         rows.append((int(bucket[a]), ids[own[:known]].astype(np.int64).tobytes(), places.astype(np.uint16).tobytes(),
                      shingles[a:b, None].view(np.uint8)[:, :5].tobytes()))
     return pa.RecordBatch.from_arrays(
-        [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-        ["bucket", "ids", "owners", "shingles"])
+        [pa.array([int(ids[0])] * len(rows), pa.int64()),
+         *(pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3)))],
+        ["origin", "bucket", "ids", "owners", "shingles"])
 
 
 def count_repeated(table: pa.Table) -> pa.Table:
-    """Documents of one bucket with the number of their shingles that others have too."""
-    found, shingles, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row in table.select(["ids", "owners", "shingles"]).to_pylist():
+    """For each row of a bucket, its documents with the number of shingles that others have too."""
+    rows = table.to_pylist()
+    shingles, owners, origins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    found = []
+    for k, row in enumerate(rows):
         places = np.frombuffer(row["owners"], np.uint16).astype(np.int64)
         ids = np.append(np.frombuffer(row["ids"], np.int64), _NOBODY)[np.where(places == _KNOWN, -1, places)]
         if row["shingles"]:
@@ -125,15 +129,29 @@ def count_repeated(table: pa.Table) -> pa.Table:
             padded[:, :5] = np.frombuffer(row["shingles"], np.uint8).reshape(-1, 5)
             shingles.append(padded.view(np.uint64)[:, 0])
             owners.append(ids)
+            origins.append(np.full(len(ids), k))
         else:
-            found.append(ids)
-    shingles, owners = np.concatenate(shingles), np.concatenate(owners)
+            found.append((k, ids))
+    shingles, owners, origins = map(np.concatenate, (shingles, owners, origins))
     order = np.argsort(shingles, kind="stable")
-    shingles, owners = shingles[order], owners[order]
-    same = shingles[1:] == shingles[:-1]
-    repeated = owners[np.append(same, False) | np.append(False, same)] if len(owners) else owners
-    ids, hits = np.unique(np.concatenate([*found, repeated[repeated != _NOBODY]]), return_counts=True)
-    return pa.table({"doc_id": ids, "hits": hits.astype(np.int64)})
+    same = shingles[order][1:] == shingles[order][:-1]
+    repeated = np.zeros(len(order), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    repeated &= owners != _NOBODY
+    owners, origins = owners[repeated], origins[repeated]
+    cuts = np.searchsorted(origins, np.arange(len(rows) + 1))
+    found += [(k, owners[cuts[k]:cuts[k + 1]]) for k in range(len(rows)) if cuts[k] < cuts[k + 1]]
+    counted = [(rows[k]["origin"], *np.unique(ids, return_counts=True)) for k, ids in found]
+    return pa.table({"origin": pa.array([x[0] for x in counted], pa.int64()),
+                     "ids": pa.array([x[1].tobytes() for x in counted], pa.binary()),
+                     "hits": pa.array([x[2].astype(np.int64).tobytes() for x in counted], pa.binary())})
+
+
+def sum_hits(table: pa.Table) -> pa.Table:
+    """Adds up the buckets' counts for the documents of one origin."""
+    ids, hits = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.int64) for name in ("ids", "hits"))
+    ids, places = np.unique(ids, return_inverse=True)
+    return pa.table({"doc_id": ids, "hits": np.bincount(places, hits, len(ids)).astype(np.int64)})
 
 
 def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 WORDS = 5
 #: Bytes of text that are hashed at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
