@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, mixing, near_duplicates, quality, toxicity, wordpiece
+from . import bpe, html_text, mixing, near_duplicates, quality, toxicity, wordpiece
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names, for token ids and counts.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -75,3 +75,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", "lang", mixing.topic().alias("topic"), mixing.word_count().alias("n_tokens"))
     return (mixing.with_chance(documents, MIXTURE, "n_tokens", MIXTURE_PART)
             .withColumn("chosen", mixing.drawn("chance")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, and its length in characters."""
+    return html_text.extract_pages(read_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
