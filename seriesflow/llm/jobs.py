@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, html_text, mixing, near_duplicates, quality, toxicity, wordpiece
+from . import bpe, html_text, mixing, near_duplicates, quality, toxicity, vectors, wordpiece
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names, for token ids and counts.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, and its length in characters."""
     return html_text.extract_pages(read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return vectors.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
