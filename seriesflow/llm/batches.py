@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` has about ``max_bytes`` in each, one row at least."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(False))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from .batches import slices
 
 LEAF_CHARS = 4096
 FIRST_WINDOW = 32
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+#: The library's encodings take far more memory than their ids.
+WORDS_AT_ONCE = 2_000
 
 ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, ids binary"
 
@@ -52,14 +54,21 @@ class BpeCodec:
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self.tokenizer = Tokenizer.from_str(json.dumps(settings | {"truncation": None, "padding": None}))
-        self.merges_only = Tokenizer.from_str(json.dumps(settings | {
-            "truncation": None, "padding": None, "normalizer": None, "pre_tokenizer": None,
-            "post_processor": None, "added_tokens": []}))
+        self.path = path
         self.special = [token["content"] for token in settings["added_tokens"]]
         self.leaf_chars = leaf_chars
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[str, bytes] = {"": b""}
 
+    @cached_property
+    def merges_only(self) -> Tokenizer:
+        """The tokenizer's merges without its cuts; only long stretches need it."""
+        with open(self.path, encoding="utf-8") as file:
+            settings = json.load(file)
+        return Tokenizer.from_str(json.dumps(settings | {
+            "truncation": None, "padding": None, "normalizer": None, "pre_tokenizer": None,
+            "post_processor": None, "added_tokens": []}))
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text, as bytes."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -67,8 +76,10 @@ class BpeCodec:
             self.words = {"": b""}
         new = list(set().union(*split) - self.words.keys())
         short = [word for word in new if len(word) <= self.leaf_chars]
-        for word, encoding in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
-            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            part = short[start:start + WORDS_AT_ONCE]
+            for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.words[word] = np.array(encoding.ids, "<u4").tobytes()
         long = {word: np.array(self.encode_unsplit(word), "<u4").tobytes()
                 for word in new if len(word) > self.leaf_chars}
         self.words.update(long)
@@ -125,7 +136,7 @@ class BpeCodec:
             width *= 2
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def codec(path: str) -> BpeCodec:
     """The codec of a vocabulary file, kept by each Python worker."""
     return BpeCodec(path)

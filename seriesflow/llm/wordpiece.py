@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from .batches import slices
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Runs of letters, single digits, and runs of anything else are words of their own.
 WORD_PARTS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
@@ -86,7 +86,7 @@ class PieceCounter(dict):
         return count
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def counter(path: str) -> PieceCounter:
     """Counter over the pieces of a tokenizer file, kept by each Python worker."""
     with open(path, encoding="utf-8") as file:
