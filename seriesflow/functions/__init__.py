@@ -12,6 +12,7 @@ from seriesflow.functions.parsing import (
     NUMBER_PATTERN,
     is_missing_text,
     is_number_text,
+    stripped,
     normalize_basis,
     parse_decimal_comma,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "is_missing_text",
     "is_number_text",
+    "stripped",
     "month_index",
     "normalize_basis",
     "parse_decimal_comma",

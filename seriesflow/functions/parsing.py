@@ -14,15 +14,24 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space that may surround published text, no-break spaces included.
+WHITE_SPACE = " \t\n\r\f\v\u00a0\u2007\u202f"
+
+
+def stripped(text) -> Column:
+    """The text without white space at either end."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
+
+
 def is_missing_text(text) -> Column:
     """True when trimmed text is null, empty or one of the missing-value tokens."""
-    t = F.trim(_col(text))
+    t = stripped(text)
     return t.isNull() | (t == "") | t.isin(*MISSING_TOKENS)
 
 
 def is_number_text(text) -> Column:
     """True when trimmed text is a number written with a decimal comma."""
-    return F.trim(_col(text)).rlike(NUMBER_PATTERN)
+    return stripped(text).rlike(NUMBER_PATTERN)
 
 
 def parse_decimal_comma(text) -> Column:
@@ -31,10 +40,10 @@ def parse_decimal_comma(text) -> Column:
     Callers decide what malformed text means (reject the line, drop the row) with
     ``is_missing_text`` and ``is_number_text``; this expression never raises.
     """
-    t = F.trim(_col(text))
+    t = stripped(text)
     return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(t, ",", ".").cast("double"))
 
 
 def normalize_basis(basis) -> Column:
     """Presentation basis trimmed and lower-cased, for comparing with 'previous year = 100'."""
-    return F.lower(F.trim(_col(basis)))
+    return F.lower(stripped(basis))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesflow import SERIES_KEYS
 from seriesflow.functions import (
+    stripped,
     is_missing_text,
     is_number_text,
     normalize_basis,
@@ -39,7 +40,7 @@ def validate_rows(wage_obs: DataFrame) -> DataFrame:
     """
     return wage_obs.select(
         "release_id", "line_no", "variable",
-        F.trim("territory").alias("territory"),
+        stripped("territory").alias("territory"),
         "breakdown", "unit", "year", "month",
         parse_decimal_comma("value").alias("value"),
         "loaded_at",
@@ -89,7 +90,7 @@ def key_violations(wage_obs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     files that sent the key. Rows are counted map-side per key and release before
     any shuffle, so a key landed many times is reduced in every task first.
     """
-    rows = wage_obs.select(*[F.trim(k).alias(k) if k == "territory" else F.col(k) for k in keys],
+    rows = wage_obs.select(*[stripped(k).alias(k) if k == "territory" else F.col(k) for k in keys],
                            "year", "month", "release_id")
     per_release = rows.groupBy(*keys, "year", "month", "release_id").agg(F.count("*").alias("n"))
     per_key = per_release.groupBy(*keys, "year", "month").agg(

@@ -3,8 +3,8 @@
 Classical multiplicative decomposition: the trend is a centred 2x12 moving average,
 each calendar month's seasonal factor is the mean ratio of value to trend over the
 years, normalised so a series' twelve factors average 1, and the adjusted value is
-value / factor. Forecasts extend a least-squares line through the last seasonally
-adjusted months and put the seasonal factors back. Every step is a window or a
+value / factor. Forecasts extend a least-squares line through the seasonally adjusted
+history, in which older months weigh less, and put the seasonal factors back. Every step is a window or a
 grouping keyed by series, so it runs on the series partitioning without a shuffle.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from seriesflow import SERIES_KEYS
 from seriesflow.functions import month_index, safe_ratio
 
-# Months of seasonally adjusted history the forecast line is fitted to.
-FORECAST_FIT_MONTHS = 36
+# Months after which a value counts half as much in the forecast line.
+FORECAST_HALF_LIFE = 12
 FORECAST_HORIZON = 12
 
 
@@ -61,33 +61,32 @@ def seasonal_adjustment(current: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
 
 def wage_forecast(current: DataFrame, keys=SERIES_KEYS, horizon: int = FORECAST_HORIZON,
-                  fit_months: int = FORECAST_FIT_MONTHS) -> DataFrame:
+                  half_life: int = FORECAST_HALF_LIFE) -> DataFrame:
     """Forecasts of the next ``horizon`` months after each series' last month.
 
-    A least-squares line is fitted to the seasonally adjusted values of the last
-    ``fit_months`` calendar months (raw values where the series has no seasonal
-    factors) and re-seasonalised with the month's factor. Series with fewer than two
-    values in that window get no forecast.
+    A least-squares line is fitted to all seasonally adjusted values (raw values where
+    the series has no seasonal factors), each weighing half as much as one ``half_life``
+    months later, and re-seasonalised with the month's factor. Series with fewer than
+    two values get no forecast.
     """
     keys = list(keys)
     adjusted = seasonal_adjustment(current, keys).withColumn("_m", month_index())
     adjusted = adjusted.withColumn("_last", F.max("_m").over(Window.partitionBy(*keys)))
-    recent = adjusted.where(F.col("_m") > F.col("_last") - fit_months)
     y = F.coalesce(F.col("adjusted_value"), F.col("value"))
-    x = F.col("_m").cast("double")
-    fit = recent.groupBy(*keys).agg(
-        F.max("_last").alias("_last"),
-        F.count(y).alias("_n"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
-        F.avg(y).alias("_mean"),
+    x = (F.col("_m") - F.col("_last")).cast("double")
+    w = F.pow(F.lit(0.5), -x / half_life)
+    sums = adjusted.where(y.isNotNull()).groupBy(*keys).agg(
+        F.max("_last").alias("_last"), F.count("*").alias("_n"), F.sum(w).alias("_w"), F.sum(w * x).alias("_wx"),
+        F.sum(w * y).alias("_wy"), F.sum(w * x * x).alias("_wxx"), F.sum(w * x * y).alias("_wxy"),
     ).where(F.col("_n") >= 2)
-    slope = F.coalesce(F.col("_slope"), F.lit(0.0))
-    intercept = F.coalesce(F.col("_intercept"), F.col("_mean"))
-    steps = fit.select(*keys, "_last", slope.alias("_b"), intercept.alias("_a"),
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    slope = F.coalesce(F.try_divide(F.col("_w") * F.col("_wxy") - F.col("_wx") * F.col("_wy"),
+                                    F.col("_w") * F.col("_wxx") - F.col("_wx") * F.col("_wx")), F.lit(0.0))
+    # The line's level in the last month.
+    level = (F.col("_wy") - slope * F.col("_wx")) / F.col("_w")
+    steps = sums.select(*keys, "_last", slope.alias("_b"), level.alias("_a"),
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     target = F.col("_last") + F.col("horizon")
-    steps = steps.select(*keys, "horizon", (F.col("_a") + F.col("_b") * target).alias("_level"),
+    steps = steps.select(*keys, "horizon", (F.col("_a") + F.col("_b") * F.col("horizon")).alias("_level"),
                          F.floor(target / 12).cast("int").alias("year"),
                          (target % 12 + 1).cast("int").alias("month"))
     factors = seasonal_factors(centred_trend(current, keys), keys)

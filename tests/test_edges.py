@@ -99,3 +99,21 @@ def test_moving_average_needs_twelve_values(spark):
 
 def test_series_keys_are_constant():
     assert len(SERIES) == 4
+
+
+def test_constant_wage_has_no_trend(spark):
+    # The means of whole and partial years differ in the last bits only.
+    rows = [("v", "TR00", "b", "zl", y, sum([3000.01] * n) / n, n) for y, n in ((2021, 12), (2022, 12), (2023, 7))]
+    annual = spark.createDataFrame(rows, "variable STRING, territory STRING, breakdown STRING, unit STRING, "
+                                         "year INT, mean_value DOUBLE, n_values BIGINT")
+    trend = trends.annual_trend(annual).first()
+    assert (trend["n"], trend["slope"], trend["r2"], trend["direction"]) == (3, None, None, None)
+    assert trends.trend_projection(annual).count() == 0
+    indicators = spark.createDataFrame([("i", "TR00", 2022, 1.0), ("i", "TR00", 2023, 2.0)],
+                                       "indicator STRING, territory STRING, year INT, value DOUBLE")
+    assert trends.indicator_correlation(trends.annual_change(annual), indicators).first()["correlation"] is None
+
+
+def test_white_space_around_published_text(spark):
+    texts = spark.createDataFrame([("\t12,5 ",), ("\u00a07\n",), (" NA\t",)], "t STRING")
+    assert [r[0] for r in texts.select(parse_decimal_comma("t")).collect()] == [12.5, 7.0, None]
