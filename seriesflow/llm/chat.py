@@ -9,8 +9,6 @@ can be read back exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,10 +54,11 @@ def ancestors(messages: DataFrame) -> list[DataFrame]:
     while not steps[-1].where("up is not null").isEmpty():
         above = steps[-1].select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                                  F.col("total").alias("more"), F.col("depth").alias("higher"))
-        steps.append(steps[-1].join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message_id", F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth")).checkpoint())
+        # Only messages that haven't reached their root go on.
+        further = steps[-1].where("up is not null").join(above, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("higher")).alias("depth"))
+        steps.append(steps[-1].where("up is null").union(further).checkpoint())
     return steps
 
 
@@ -73,10 +72,11 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     order = Window.partitionBy("conv_id").orderBy((F.col("total") / F.col("depth")).desc(), "message_id")
     paths = (steps[-1].join(parents, ["conv_id", "message_id"], "left_anti")
              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches)
-             .select("conv_id", F.col("message_id").alias("leaf"), "message_id"))
+             .select("conv_id", F.col("message_id").alias("leaf"), "message_id").checkpoint())
     for step in steps[:-1]:
         up = step.where("up is not null").select("conv_id", "message_id", "up")
-        paths = paths.union(paths.join(up, ["conv_id", "message_id"]).select("conv_id", "leaf", "up"))
+        # Written each time, as the plan would double with every step.
+        paths = paths.union(paths.join(up, ["conv_id", "message_id"]).select("conv_id", "leaf", "up")).checkpoint()
     return paths
 
 
