@@ -38,6 +38,8 @@ POSTED_AT_ONCE = 1_000_000
 BLOCK_SHINGLES = 1_500_000
 #: Matches that a lengthened prefix may ask for.
 MATCHES = (1, 2, 4, 8, 16, 32)
+#: Candidates whose whole sets are compared with a document's in one step.
+COMPARED_AT_ONCE = 16
 _KNOWN = 0xFFFF  # place of a shingle without an owner
 _NOBODY = np.iinfo(np.int64).min
 
@@ -89,8 +91,9 @@ def repeated_shingles(documents: DataFrame, buckets: int) -> DataFrame:
 def posted(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     """One row per bucket of shingles: their last five bytes and the documents they are from.
 
-    ``origin`` tells these documents from those of other calls. Shingles found in several of the documents have no owner. Rows without shingles carry
-    the documents that own those, once for each.
+    ``origin`` tells these documents from those of other calls. Shingles found in several of
+    the documents have no owner. Rows without shingles carry the documents that own those,
+    once for each.
     """
     shingles = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -225,32 +228,53 @@ def spanning_links(sets: list[np.ndarray], blocks: np.ndarray | None = None) ->
     # A longer prefix has more postings to read, but few documents share several of its tokens.
     matches = np.array([min((frequency[r[:b + m - 1]].sum() / m, m) for m in MATCHES if b + m - 1 <= len(r))[1]
                         for r, b in zip(ordered, basic)])
-    postings: dict[int, list[int]] = {}
+    # Sets are taken by size. Each token's postings lie together in that order, so those of earlier
+    # sets are the ones before a set's own.
+    by_size = np.argsort(sizes, kind="stable")
+    lengths = (basic + matches - 1)[by_size]
+    posted = np.concatenate([ordered[i][:n] for i, n in zip(by_size, lengths)])
+    by_token = np.argsort(posted, kind="stable")
+    postings = np.repeat(by_size, lengths)[by_token]
+    ends = np.empty(len(posted), np.int64)
+    ends[by_token] = np.arange(len(posted))
+    starts = np.searchsorted(posted[by_token], posted)
+    cuts = np.concatenate([[0], np.cumsum(lengths)])
     parent = np.arange(len(sets))
-    seen, links = np.zeros(len(tokens), bool), []
-    for i in np.argsort(sizes, kind="stable").tolist():
-        prefix = ordered[i][:basic[i] + matches[i] - 1].tolist()
-        near = [j for token in prefix for j in postings.get(token, ())]
-        if near:
-            candidates, shared = np.unique(near, return_counts=True)
-            keep = ((shared >= np.minimum(matches[i], matches[candidates])) & (4 * sizes[candidates] >= 3 * sizes[i])
-                    & (parent[candidates] != parent[i]))
-            if blocks is not None:
-                keep &= blocks[candidates] != blocks[i]
-            candidates = candidates[keep][np.argsort(-shared[keep], kind="stable")]
-            seen[ordered[i]] = True
-            for j in candidates.tolist():
+    seen, links = np.zeros(len(tokens), np.int32), []
+    for i, first, last in zip(by_size.tolist(), cuts[:-1], cuts[1:]):
+        earlier = np.flatnonzero(starts[first:last] < ends[first:last]) + first
+        if not len(earlier):
+            continue
+        near = np.concatenate([postings[a:b] for a, b in zip(starts[earlier], ends[earlier])])
+        candidates, shared = counted(near, len(sets))
+        keep = ((shared >= np.minimum(matches[i], matches[candidates])) & (4 * sizes[candidates] >= 3 * sizes[i])
+                & (parent[candidates] != parent[i]))
+        if blocks is not None:
+            keep &= blocks[candidates] != blocks[i]
+        candidates = candidates[keep][np.argsort(-shared[keep], kind="stable")]
+        seen[ordered[i]] = 1
+        while len(candidates):
+            compared, candidates = candidates[:COMPARED_AT_ONCE], candidates[COMPARED_AT_ONCE:]
+            both = np.add.reduceat(seen[np.concatenate([ordered[j] for j in compared])],
+                                   np.cumsum(sizes[compared]) - sizes[compared])
+            for j in compared[100 * both >= 75 * (sizes[i] + sizes[compared] - both)].tolist():
                 if parent[j] != parent[i]:
-                    both = int(seen[ordered[j]].sum())
-                    if 100 * both >= 75 * (sizes[i] + sizes[j] - both):
-                        links.append((i, j))
-                        parent[parent == parent[j]] = parent[i]
-            seen[ordered[i]] = False
-        for token in prefix:
-            postings.setdefault(token, []).append(i)
+                    links.append((i, j))
+                    parent[parent == parent[j]] = parent[i]
+            candidates = candidates[parent[candidates] != parent[i]]
+        seen[ordered[i]] = 0
     return links
 
 
+def counted(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all below ``bound``, and how often each occurs."""
+    if 8 * len(values) < bound:
+        return np.unique(values, return_counts=True)
+    counts = np.bincount(values)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
