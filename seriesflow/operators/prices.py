@@ -153,3 +153,24 @@ def regional_price_gap(annual_index: DataFrame, national=NATIONAL_TERRITORY,
     return regional.select("variable", F.col("territory").alias("region"), "year",
                            F.col("price_level").alias("regional_level"), "national_level",
                            gap.alias("gap_pct"))
+
+
+def real_wage_setbacks(real: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Stretches of years in which a series (``year``, ``real_mean``) stays below its earlier peak.
+
+    Every year that reaches the highest value so far opens a stretch of its own, which the
+    lower years after it belong to; the year that opens the next stretch is the recovery.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("year")
+    highest = F.max("real_mean").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = real.where("real_mean is not null").withColumn(
+        "_peak", F.coalesce(F.col("real_mean") >= highest, F.lit(True)))
+    stretches = rows.withColumn("_stretch", F.count_if("_peak").over(in_order)).groupBy(*keys, "_stretch").agg(
+        F.min("year").alias("peak_year"), F.max("real_mean").alias("peak_real"),
+        F.min(F.when(~F.col("_peak"), F.struct("real_mean", "year"))).alias("_low"))
+    following = F.lead("peak_year").over(Window.partitionBy(*keys).orderBy("_stretch"))
+    loss = F.when(F.col("peak_real") > 0, (F.col("low_real") - F.col("peak_real")) / F.col("peak_real") * 100)
+    return (stretches.withColumn("recovered_year", following).where("_low is not null")
+            .withColumn("low_real", F.col("_low.real_mean"))
+            .select(*keys, "peak_year", "peak_real", F.col("_low.year").alias("low_year"), "low_real",
+                    loss.alias("loss_pct"), "recovered_year"))

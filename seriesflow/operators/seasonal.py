@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesflow import SERIES_KEYS
 from seriesflow.functions import month_index, safe_ratio
+from seriesflow.operators.comparisons import yoy_all_months
 
 # Months after which a value counts half as much in the forecast line.
 FORECAST_HALF_LIFE = 12
@@ -93,3 +94,23 @@ def wage_forecast(current: DataFrame, keys=SERIES_KEYS, horizon: int = FORECAST_
     out = steps.join(factors, [*keys, "month"], "left")
     forecast = F.col("_level") * F.coalesce(F.col("seasonal_factor"), F.lit(1.0))
     return out.select(*keys, "year", "month", "horizon", forecast.alias("forecast"))
+
+
+def forecast_backtest(current: DataFrame, last_year: int, last_month: int, keys=SERIES_KEYS) -> DataFrame:
+    """Forecasts for the year after a month, made without it, beside what came and a naive guess.
+
+    One row per series and month that has a value in that year and one a year earlier, which
+    is the naive guess. Series may end up to a year before the last month, so forecasts reach
+    two years ahead.
+    """
+    period = [*keys, "year", "month"]
+    ahead = (F.col("year") - last_year) * 12 + F.col("month") - last_month
+    forecasts = wage_forecast(current.where(ahead <= 0), keys, horizon=2 * FORECAST_HORIZON)
+    actual = yoy_all_months(current, keys).where(
+        ahead.between(1, 12) & F.col("value").isNotNull() & F.col("previous_value").isNotNull())
+    # Grouped rather than joined, so that series with a null in their key are matched too.
+    both = forecasts.select(*period, "forecast").unionByName(
+        actual.select(*period, F.col("value").alias("actual"), F.col("previous_value").alias("naive")),
+        allowMissingColumns=True)
+    return both.groupBy(*period).agg(*[F.max(c).alias(c) for c in ("forecast", "actual", "naive")]).where(
+        "actual is not null")

@@ -23,11 +23,14 @@ def releases(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "releases")
 
 
+def unmerged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines for a merge by latest release; copies of a line cannot change which line
+    is latest, so the distinct step is skipped and only the columns needed are read."""
+    return cleaning.clean_lines(cleaning.validated_lines(read_table(spark, folder, "wage_obs"), dedupe=False))
+
+
 def current_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Current values; copies of a line cannot change which line is latest, so the
-    merge skips the distinct step and reads only the columns it needs."""
-    lines = cleaning.validated_lines(read_table(spark, folder, "wage_obs"), dedupe=False)
-    return current.current_values(cleaning.clean_lines(lines), releases(spark, folder))
+    return current.current_values(unmerged_lines(spark, folder), releases(spark, folder))
 
 
 def annual_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,3 +15,8 @@ def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
 def wage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of the next twelve months of each series from its history."""
     return rounded(seasonal.wage_forecast(inputs.current_values(spark, folder)))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts made from the months up to 2024-04 against the year that followed."""
+    return rounded(seasonal.forecast_backtest(inputs.current_values(spark, folder), 2024, 4))

@@ -87,3 +87,10 @@ def test_seasonal_jobs_on_odd_tables_give_finite_factors_and_twelve_horizons(spa
     horizons = forecast.groupBy("variable", "territory", "breakdown", "unit").agg(
         F.count("*").alias("n"), F.min("horizon").alias("lo"), F.max("horizon").alias("hi")).collect()
     assert horizons and all((r["n"], r["lo"], r["hi"]) == (12, 1, 12) for r in horizons)
+
+
+def test_forecasts_of_a_known_year_beat_last_years_values(spark):
+    tested = seasonal.forecast_backtest(spark, data_folder("sf0.001")).where("actual <> 0")
+    errors = tested.selectExpr("median(abs(forecast - actual) / abs(actual)) forecast",
+                               "median(abs(naive - actual) / abs(actual)) naive").first()
+    assert errors.forecast < errors.naive
