@@ -129,18 +129,18 @@ def release_reconciliation(releases: DataFrame, wage_obs: DataFrame) -> DataFram
     )
 
 
-def previous_year_index_rows(price_obs: DataFrame) -> DataFrame:
-    """Price index rows presented relative to the year before (basis compared loosely)."""
-    return price_obs.where(normalize_basis("basis") == PREVIOUS_YEAR_BASIS)
+def previous_year_index_rows(price_obs: DataFrame, basis: str = PREVIOUS_YEAR_BASIS) -> DataFrame:
+    """Price index rows presented relative to the year before (``basis``, compared loosely)."""
+    return price_obs.where(normalize_basis("basis") == normalize_basis(F.lit(basis)))
 
 
-def annual_index_mean(price_obs: DataFrame) -> DataFrame:
+def annual_index_mean(price_obs: DataFrame, basis: str = PREVIOUS_YEAR_BASIS) -> DataFrame:
     """One index per (variable, territory, year): the mean of its non-null values.
 
     Rows whose index text is neither missing nor a decimal-comma number are dropped;
     repeated rows all count. ``n`` is the number of non-null values.
     """
-    rows = previous_year_index_rows(price_obs).where(
+    rows = previous_year_index_rows(price_obs, basis).where(
         is_missing_text("index_value") | is_number_text("index_value"))
     return (rows.withColumn("index", parse_decimal_comma("index_value"))
             .groupBy("variable", "territory", "year")

@@ -90,7 +90,7 @@ def test_seasonal_jobs_on_odd_tables_give_finite_factors_and_twelve_horizons(spa
 
 
 def test_forecasts_of_a_known_year_beat_last_years_values(spark):
-    tested = seasonal.forecast_backtest(spark, data_folder("sf0.001")).where("actual <> 0")
+    tested = seasonal_jobs.forecast_backtest(spark, data_folder("sf0.001")).where("actual <> 0")
     errors = tested.selectExpr("median(abs(forecast - actual) / abs(actual)) forecast",
                                "median(abs(naive - actual) / abs(actual)) naive").first()
     assert errors.forecast < errors.naive
