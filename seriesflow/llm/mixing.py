@@ -65,12 +65,26 @@ def sampling_chances(documents: DataFrame, targets: Targets, tokens: str, keep:
     table = np.zeros([len(v) for v in values])
     for row in sums:
         table[tuple(v.index(x) for v, x in zip(values, row))] = row["tokens"] or 0
-    shares = [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()]
+    shares = [with_others(list(s.values()), np.moveaxis(table, axis, 0).reshape(len(s) + 1, -1).sum(axis=1))
+              for axis, s in enumerate(targets.values())]
     chances = rake(table, shares, keep)
     return [(*cell, float(chances[at])) for cell, at in
             zip(itertools.product(*values), itertools.product(*map(range, table.shape)))]
 
 
+def with_others(shares: list[float], tokens: np.ndarray) -> np.ndarray:
+    """Target shares of the named values, and last that of all others.
+
+    ``tokens`` has the tokens there are of each. If the named shares leave nothing, the
+    others keep the share that they have, and the named ones divide the rest.
+    """
+    left = 1 - sum(shares)
+    if left > 1e-9:
+        return np.array([*shares, left])
+    others = tokens[-1] / max(1, tokens.sum())
+    return np.array([*(share * (1 - others) for share in shares), others])
+
+
 def named(column: str, shares: Mapping[str, float]) -> Column:
     """The column's value if a target names it, else OTHERS."""
     value = F.col(column).cast("string")
@@ -83,7 +97,8 @@ def with_chance(documents: DataFrame, targets: Targets, tokens: str, keep: float
 
     ``targets`` has for each column the shares of some of its values, which add up to 1 at
     most; what is left goes to all other values, null included, in the proportions they
-    have. ``tokens`` is a column of token counts. A column named ``chance`` is replaced.
+    have. If nothing is left, they keep their share of the tokens; a value is left out by
+    naming it with a share of 0. ``tokens`` is a column of token counts. A column named ``chance`` is replaced.
     """
     known = {cell[:-1]: cell[-1] for cell in sampling_chances(documents, targets, tokens, keep)}
     key = F.concat_ws("\x1f", *[named(column, shares) for column, shares in targets.items()])

@@ -32,6 +32,14 @@ def test_a_scarce_value_is_taken_whole():
     assert (chances <= 1).all()
 
 
+def test_values_without_a_target_are_drawn_too(spark):
+    targets = {"source": {"a": 0.4, "b": 0.1}, "lang": {"en": 0.7, "fr": 0.3}}
+    rows = mixing.with_chance(documents(spark), targets, "n", keep=0.2).where(mixing.drawn("chance")).toPandas()
+    shares = rows.groupby("lang").n.sum() / rows.n.sum()
+    assert shares["de"] == pytest.approx(0.2, abs=0.02)
+    assert shares["en"] == pytest.approx(0.7 * 0.8, abs=0.02)
+
+
 def test_empty_and_repeated_rows(spark):
     assert mixing.with_chance(documents(spark, 0), TARGETS, "n").count() == 0
     twice = documents(spark, 200).union(documents(spark, 200))
