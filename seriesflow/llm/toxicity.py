@@ -30,10 +30,14 @@ OVERLAP_BYTES = 10
 ORDINARY_BYTES = 16_000
 TOXIC_BYTES = 4_000
 #: Length of the character sequences that tell toxic passages from ordinary ones; one counts
-#: if it is GRAM_RATIO times as frequent in toxic documents and in GRAM_SHARE of them.
+#: if it is GRAM_RATIO times as frequent in toxic documents and in GRAM_SHARE of them. One
+#: document adds GRAM_REPEATS occurrences at most, so that none decides alone.
 GRAM = 5
 GRAM_RATIO = 12.0
 GRAM_SHARE = 0.012
+GRAM_REPEATS = 8
+#: How far a passage may reach beyond such a sequence to take in the whole word.
+WORD_REACH = 16
 #: Savings per window, in bytes, from which windows are counted.
 SAVED_BYTES = (1, 2, 3, 4, 5, 7)
 #: Both dictionaries end with this line and every window begins with it, so that each window
@@ -106,27 +110,42 @@ def without_near_copies(texts: list[str]) -> list[str]:
 
 
 def toxic_passages(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Stretches of toxic texts covered by character sequences that ordinary texts lack."""
-    found, usual = Counter(), Counter()
+    """Words of toxic texts around character sequences that are rare in ordinary texts.
+
+    Occurrences are compared, not texts: a word that ordinary texts of one language hold now
+    and then still tells, if toxic ones repeat it.
+    """
+    found, usual, holding = Counter(), Counter(), Counter()
     for texts, counts in ((toxic, found), (ordinary, usual)):
         for text in texts:
-            counts.update({text[i:i + GRAM] for i in range(len(text) - GRAM + 1)})
+            grams = Counter(text[i:i + GRAM] for i in range(len(text) - GRAM + 1))
+            counts.update({g: min(n, GRAM_REPEATS) for g, n in grams.items()})
+            if counts is found:
+                holding.update(grams.keys())
     least = max(3, GRAM_SHARE * len(toxic))
-    telling = {g for g, n in found.items() if n >= least
+    telling = {g for g, n in found.items() if holding[g] >= least
                and n / len(toxic) >= GRAM_RATIO * (usual[g] + 0.5) / len(ordinary)}
     passages = []
     for text in toxic:
         start = end = 0
         for i in range(len(text) - GRAM + 1):
             if text[i:i + GRAM] in telling:
-                if i > end:
+                first, last = word_around(text, i, i + GRAM)
+                if first > end:
                     passages.append(text[start:end])
-                    start = i
-                end = i + GRAM
+                    start = first
+                end = max(end, last)
         passages.append(text[start:end])
     return [p for p in passages if len(p) > GRAM]
 
 
+def word_around(text: str, start: int, end: int) -> tuple[int, int]:
+    """The stretch widened to the spaces around it, by WORD_REACH characters at most."""
+    before = text.rfind(" ", max(0, start - WORD_REACH), start + 1)
+    after = text.find(" ", end - 1, end + WORD_REACH)
+    return before if before >= 0 else start, after + 1 if after >= 0 else min(len(text), end + WORD_REACH)
+
+
 def dictionary(samples: list[bytes]) -> bytes:
     """A dictionary trained on the samples; the samples themselves if they are few."""
     if sum(map(len, samples)) <= ORDINARY_BYTES:

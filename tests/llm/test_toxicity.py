@@ -28,6 +28,14 @@ def test_held_out_documents_are_told_apart():
     assert sum(p == bool(x) for p, x in zip(predicted, labels)) >= 196
 
 
+def test_a_word_that_toxic_texts_repeat_is_learnt():
+    """Ordinary texts hold the made-up word as well, one in eight, but only once."""
+    rng = random.Random(5)
+    toxic = [f" {' quazimka '.join(text(rng, False, 30) for _ in range(5))} " for _ in range(40)]
+    ordinary = [f" {text(rng, False)} {'quazimka ' if i % 8 == 0 else ''}" for i in range(200)]
+    assert any("quazimka" in passage for passage in toxicity.toxic_passages(toxic, ordinary))
+
+
 def test_documents_with_odd_rows(spark):
     rows = [(i, t, x) for i, (t, x) in enumerate(sample(300, 3))]
     rows += [(300, None, None), (301, "", 0), (302, rows[0][1], 1), (302, rows[0][1], 1), (303, "the " * 50_000, 0)]
