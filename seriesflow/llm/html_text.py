@@ -41,8 +41,10 @@ address article aside blockquote body center dd details dialog div dl dt fieldse
 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul
 """.split())
 #: Elements whose content isn't text of the page.
-UNREAD = frozenset("audio button canvas head iframe math noscript object script select style svg template textarea "
+UNREAD = frozenset("audio button canvas iframe math noscript object script select style svg template textarea "
                    "title video".split())
+#: Those that hold plain characters, so that without an end tag they take in the rest of the page.
+PLAIN = frozenset("script style textarea title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in the class, id or role of others, that mark what isn't the main text.
 ASIDE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
@@ -72,7 +74,7 @@ class Block:
 
 def region_of(tag: str, attributes: str, around: str) -> str:
     """The part of the page that an element begins or goes on with."""
-    if around == _ASIDE or tag in ("html", "body"):
+    if around == _ASIDE or tag in ("html", "head", "body"):
         return around
     words = {w for names in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(names).lower())}
     if tag in ASIDE_ELEMENTS or words & ASIDE_WORDS:
@@ -111,7 +113,7 @@ def blocks(html: str) -> Iterator[Block]:
         if tag in UNREAD and not closing:
             if not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = end.end() if end else len(html) if tag in PLAIN else at
             continue
         if tag in BLOCKS:
             yield from finished()

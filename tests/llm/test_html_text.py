@@ -21,6 +21,13 @@ def test_short_blocks_follow_their_neighbours_without_an_article():
     assert main_text(page).split("\n") == ["Title", LONG, "So it was.", LONG]
 
 
+def test_elements_without_an_end_tag_leave_the_rest_of_the_page():
+    for start in ("<head><title>No</title><meta charset=utf-8><body>", "<head><title>No</title>", "<button>", "<select>",
+                  "<object data=x>", "<noscript>"):
+        assert main_text(f"<html>{start}<p>{LONG}</p><p>{LONG}</p>").split("\n") == [LONG, LONG], start
+    assert main_text(f"<p>{LONG}</p><script>var a = '<p>{LONG}</p>'") == LONG
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain", "<p", "<p>" * 2000, f"<main>{'x ' * 100_000}</main>", "<script>unclosed", "<a title=it's>x</a>"]
     frame = spark.createDataFrame([(i, None, h, "t") for i, h in enumerate(odd)],
