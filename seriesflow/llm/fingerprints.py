@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from .batches import slices
 from .components import components
 from .shingles import mixed
@@ -31,6 +32,8 @@ SAMPLED_STEPS, DENSE_CHARS = 16, 4_000
 BANDS = 16
 #: Likeness from which two documents are near duplicates.
 NEAR = 0.6
+#: Fingerprints of a band that are compared at once, and rows that one task takes in.
+BLOCK_FINGERPRINTS, TASK_ROWS = 1_000, 50_000
 
 _STEPS = 4 * LONGEST_CHUNK
 _RANDOM = mixed(np.arange(1, _STEPS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -141,16 +144,60 @@ def likeness(one: str, other: str) -> Column:
 def near_classes(fingerprinted: DataFrame) -> DataFrame:
     """doc_id and class_id (smallest doc_id) of the documents that have a near duplicate.
 
-    ``fingerprinted`` has doc_id and fingerprint. Documents that agree in a band are held
-    against the first document with that band, so no group is paired with itself.
+    ``fingerprinted`` has doc_id and fingerprint. Equal fingerprints are compared as one. All
+    that agree in a band are held against each other, a band with many of them block by block.
     """
     width = SLOTS // BANDS
     # A band takes its slots from all over the fingerprint.
     bands = F.array(*[F.concat_ws("", F.lit(f"{b}:"), *[F.substring("fingerprint", b + 1 + k * BANDS, 1)
                                                        for k in range(width)]) for b in range(BANDS)])
-    posted = fingerprinted.select("doc_id", "fingerprint", F.explode(bands).alias("band"))
-    hubs = posted.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("hub"))
-    pairs = posted.join(hubs, "band").where("doc_id <> hub.doc_id").select(
-        F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), "fingerprint",
-        F.col("hub.fingerprint").alias("other"))
-    return components(pairs.where(likeness("fingerprint", "other") >= NEAR).select("a", "b")).toDF("doc_id", "class_id")
+    distinct = fingerprinted.where("doc_id is not null").groupBy("fingerprint").agg(
+        F.min("doc_id").cast("bigint").alias("node"), (F.min("doc_id") < F.max("doc_id")).alias("copied")).checkpoint()
+    posted = distinct.select("node", F.unhex("fingerprint").alias("notes"), F.explode(bands).alias("band"))
+    large = posted.groupBy("band").count().where(F.col("count") > BLOCK_FINGERPRINTS).select(
+        "band", F.ceil(F.col("count") / BLOCK_FINGERPRINTS).cast("int").alias("blocks"))
+    own = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
+    pairs = F.expr("transform(sequence(0, blocks - 1), k -> struct(least(k, own) as i, greatest(k, own) as j))")
+    tasks = 1 + distinct.count() * BANDS // TASK_ROWS
+    links = (posted.join(broadcast_if_small(large), "band", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("own", own).withColumn("pair", F.explode(pairs))
+             .select(F.xxhash64("band", "pair").alias("part"), "own", "node", "notes")
+             .groupBy(F.pmod("part", F.lit(tasks)).alias("task")).applyInArrow(compare_parts, "a bigint, b bigint"))
+    roots = components(links).toDF("node", "root")
+    classes = distinct.join(roots, "node", "left").where("copied or root is not null").select(
+        "fingerprint", F.coalesce("root", "node").alias("class_id"))
+    return fingerprinted.join(classes, "fingerprint").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+
+
+def compare_parts(table: pa.Table) -> pa.Table:
+    """Links between similar fingerprints within each part: one block of a band, or two."""
+    parts, own, nodes = (table.column(name).to_numpy() for name in ("part", "own", "node"))
+    notes = np.frombuffer(b"".join(table.column("notes").to_pylist()), np.uint64).reshape(-1, SLOTS // 16)
+    order = np.argsort(parts, kind="stable")
+    found = []
+    for rows in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
+        if len(rows) > 1:
+            found += [(rows[i], rows[j]) for i, j in spanning_links(notes[rows], own[rows])]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": nodes[a], "b": nodes[b]})
+
+
+def spanning_links(notes: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar fingerprints that connect all connected ones; of two blocks, only across."""
+    other = np.zeros((len(notes), len(notes)), np.uint8)
+    for word in notes.T:
+        differing = word[:, None] ^ word
+        differing |= differing >> np.uint64(2)
+        differing |= differing >> np.uint64(1)
+        other += np.bitwise_count(differing & np.uint64(0x1111111111111111))
+    near = np.tri(len(notes), k=-1, dtype=bool) & (other <= int(SLOTS * (1 - NEAR) * 15 / 16 + 1e-9))
+    if (blocks != blocks[0]).any():
+        near &= blocks[:, None] != blocks
+    parent, links = np.arange(len(notes)), []
+    for i in np.flatnonzero(near.any(axis=1)).tolist():
+        earlier = np.flatnonzero(near[i])
+        for root, first in zip(*np.unique(parent[earlier], return_index=True)):
+            if root != parent[i]:
+                links.append((i, int(earlier[first])))
+                parent[parent == root] = parent[i]
+    return links

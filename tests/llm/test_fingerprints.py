@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.llm import fingerprints as fp
@@ -51,3 +52,20 @@ def test_near_classes(spark):
     assert sum(classes.get(i) == c for i, c in expected.items()) >= 0.9 * len(expected)
     pair = frame.where("doc_id = 10").select(fp.likeness("fingerprint", "fingerprint").alias("x"))
     assert pair.first().x == 1 and frame.select(F.length("fingerprint")).distinct().count() == 1
+
+
+@pytest.mark.parametrize("block", [1_000, 7])
+def test_copies_are_found_behind_unlike_documents(spark, monkeypatch, block):
+    """Made-up fingerprints: in every band, an unlike one with a smaller id agrees with the copies."""
+    monkeypatch.setattr(fp, "BLOCK_FINGERPRINTS", block, raising=False)
+    rng = random.Random(8)
+    rows, expected = [], {}
+    for group in range(100, 300, 10):
+        own, other = ("".join(rng.choices("0123456789abcdef", k=64)) for _ in range(2))
+        halves = ["".join(x if k % 16 // 8 == half else y for k, (x, y) in enumerate(zip(own, other))) for half in (0, 1)]
+        rows += [(group - 100, halves[0]), (group - 99, halves[1])]
+        rows += [(1000 + group, own), (1001 + group, own), (1002 + group, own[:-6] + "".join(rng.choices("0123456789abcdef", k=6)))]
+        expected |= {1000 + group + k: 1000 + group for k in range(3)}
+    frame = spark.createDataFrame(rows, "doc_id int, fingerprint string")
+    assert {r.doc_id: r.class_id for r in fp.near_classes(frame).collect()} == expected
+    assert fp.near_classes(frame.limit(0)).count() == 0
