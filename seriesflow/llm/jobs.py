@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, html_text, mixing, near_duplicates, quality, toxicity, vectors, wordpiece
+from . import bpe, html_text, mixing, near_duplicates, quality, toxicity, vectors, whitening, wordpiece
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names, for token ids and counts.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return vectors.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading uncorrelated components of every vector."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
