@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, html_text, mixing, near_duplicates, quality, toxicity, vectors, whitening, wordpiece
+from . import bpe, html_text, mixing, near_duplicates, quality, repeated_text, toxicity, vectors, whitening, wordpiece
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names, for token ids and counts.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -91,3 +91,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The leading uncorrelated components of every vector."""
     return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text an earlier document has too, and a digest of the rest."""
+    return repeated_text.remove_repeated(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "octet_length(kept) + aggregate(removed, 0L, (n, s) -> n + s.stop - s.start) n_bytes",
+        "aggregate(removed, 0L, (n, s) -> n + s.stop - s.start) n_removed", "cast(size(removed) as bigint) n_spans",
+        "sha2(kept, 256) kept_sha256")
