@@ -24,14 +24,15 @@ def stripped(text) -> Column:
 
 
 def is_missing_text(text) -> Column:
-    """True when trimmed text is null, empty or one of the missing-value tokens."""
+    """True when stripped text is null, empty or one of the missing-value tokens."""
     t = stripped(text)
     return t.isNull() | (t == "") | t.isin(*MISSING_TOKENS)
 
 
 def is_number_text(text) -> Column:
-    """True when trimmed text is a number written with a decimal comma."""
-    return stripped(text).rlike(NUMBER_PATTERN)
+    """True when stripped text is a number written with a decimal comma."""
+    # Most texts are plain numbers, so only the others are stripped.
+    return _col(text).rlike(NUMBER_PATTERN) | stripped(text).rlike(NUMBER_PATTERN)
 
 
 def parse_decimal_comma(text) -> Column:
@@ -40,8 +41,11 @@ def parse_decimal_comma(text) -> Column:
     Callers decide what malformed text means (reject the line, drop the row) with
     ``is_missing_text`` and ``is_number_text``; this expression never raises.
     """
-    t = stripped(text)
-    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(t, ",", ".").cast("double"))
+    def number(t: Column) -> Column:
+        return F.replace(t, F.lit(","), F.lit(".")).cast("double")
+
+    return (F.when(_col(text).rlike(NUMBER_PATTERN), number(_col(text)))
+            .when(stripped(text).rlike(NUMBER_PATTERN), number(stripped(text))))
 
 
 def normalize_basis(basis) -> Column:

@@ -16,6 +16,8 @@ CLEAN_COLUMNS = (
     "release_id", "line_no", "variable", "territory", "breakdown", "unit",
     "year", "month", "value", "loaded_at",
 )
+CLEAN_SCHEMA = ("release_id BIGINT, line_no INT, variable STRING, territory STRING, breakdown STRING, unit STRING, "
+                "year INT, month INT, value DOUBLE, loaded_at TIMESTAMP_NTZ")
 REJECT_COLUMNS = ("release_id", "line_no", "territory", "year", "month", "value", "reason")
 
 # Presentation basis of an index relative to the year before, after trimming and lower-casing.
@@ -28,7 +30,7 @@ def rejection_reason(year="year", month="month", value="value"):
     return (
         F.when(y.isNull(), F.lit("year"))
         .when(m.isNotNull() & ~m.between(1, 12), F.lit("month"))
-        .when(~(is_missing_text(v) | is_number_text(v)), F.lit("value"))
+        .when(~(is_number_text(v) | is_missing_text(v)), F.lit("value"))
     )
 
 
@@ -141,7 +143,7 @@ def annual_index_mean(price_obs: DataFrame, basis: str = PREVIOUS_YEAR_BASIS) ->
     repeated rows all count. ``n`` is the number of non-null values.
     """
     rows = previous_year_index_rows(price_obs, basis).where(
-        is_missing_text("index_value") | is_number_text("index_value"))
+        is_number_text("index_value") | is_missing_text("index_value"))
     return (rows.withColumn("index", parse_decimal_comma("index_value"))
             .groupBy("variable", "territory", "year")
             .agg(F.avg("index").alias("index"), F.count("index").alias("n")))
