@@ -26,7 +26,8 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places) + 0.0
+        # First to more places, so that values half-way between two don't depend on their last bits.
+        return round(round(v, places + 4), places) + 0.0
     if isinstance(v, bool):
         return v
     return v
