@@ -31,24 +31,34 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest id.
 
-    Of rows with equal ids one stays as well.
+    Rows that share an id are told apart by their text. Rows that share both count as one.
     """
-    classes = near_duplicates.near_duplicates(docs)
-    extra = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*docs.columns)
-    repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("_repeated"))
     if repeated.isEmpty():
-        return kept
-    repeated = broadcast_if_small(repeated)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        return without_copies(docs)
+    marked = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text").join(
+        broadcast_if_small(repeated), F.col("doc_id") == F.col("_repeated"), "left")
+    # Digests of 63 bits stand in for repeated ids, below all others.
+    key = F.when(F.col("_repeated").isNull(), F.col("doc_id")).otherwise(
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) - F.lit(2 ** 63 - 1) - 1)
+    keyed = marked.select("_row", key.alias("doc_id"), "text")
+    alone, shared = keyed.where("doc_id is null or doc_id >= 0"), keyed.where("doc_id < 0").dropDuplicates(["doc_id"])
+    return without_copies(alone.union(shared).checkpoint()).select("_row.*")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose id, which no other has, is the smallest of its class."""
+    extra = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
+    return docs.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample whose tokens have the target shares of source, language and topic."""
-    counted = docs.select("*", mixing.topic().alias("topic"), mixing.word_count().alias("n_tokens"))
+    # The row travels as one column, so that its own columns may have any names.
+    counted = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "lang", mixing.topic().alias("topic"),
+                          mixing.word_count().alias("n_tokens"))
     chances = mixing.with_chance(counted, jobs.MIXTURE, "n_tokens", jobs.MIXTURE_PART)
-    return chances.where(mixing.drawn("chance")).select(*docs.columns)
+    return chances.where(mixing.drawn("chance")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Main text of web pages, by rules over blocks in two passes.
 
 A page is cut into blocks at its block elements. The first pass decides clear cases: parts
-that the page itself marks as menus, notices and the like are left out, and long blocks are
-judged by how many stop words they hold and how much of them is links. What stays open,
+that the page itself marks as menus, notices and the like are left out, unless they hold
+most of its text, and long blocks are judged by how many stop words they hold and how much
+of them is links. What stays open,
 mostly short blocks, gets the label of the nearest decided neighbour in the second pass; the
 edges of an article count as neighbours that belong to the text.
 """
@@ -10,6 +11,7 @@ edges of an article count as neighbours that belong to the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -53,48 +55,88 @@ ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commen
 footer gdpr login menu modal nav navbar navigation newsletter notice notices notification popup promo promoted related
 respond search share sharing sidebar signup social sponsor sponsored subscribe widget
 """.split())
-#: The same, but only outside of an article.
+#: Words that make a class name tell what a page has or lacks, not what the element is.
+STATES = frozenset("closed disabled enabled has no off on open with without".split())
+#: Aside parts that may turn out to hold the article: forms, and elements that only their names mark.
+#: Those named after comments, menus or footers stay aside, however long they are.
+STAY_ASIDE = frozenset("comment comments footer menu nav navbar navigation respond".split())
+#: The same as ASIDE_WORDS, but only outside of an article.
 HEADER_WORDS = frozenset("header masthead topbar".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>",
-                     re.S)
+# Each kind ends with the page at the latest, so that no search runs over the same text again.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+                     r"<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _ASIDE, _ARTICLE, _PAGE = "aside", "article", "page"
 
 
+@dataclass(eq=False)
+class Part:
+    """A part of a page: what its markup says, whether that is an open case, its text, and what it turns out to be."""
+
+    kind: str
+    around: Part | None = None
+    open_case: bool = False
+    chars: int = 0
+    region: str = _PAGE
+
+
 @dataclass
 class Block:
     """Text between two block boundaries, the part of the page it lies in, and its links."""
 
     text: str
-    region: str
+    part: Part
     link_chars: int
 
+    @property
+    def region(self) -> str:
+        return self.part.region
 
-def region_of(tag: str, attributes: str, around: str) -> str:
+
+def part_of(tag: str, attributes: str, around: Part) -> Part:
     """The part of the page that an element begins or goes on with."""
-    if around == _ASIDE or tag in ("html", "head", "body"):
+    if around.kind == _ASIDE and not around.open_case or tag in ("html", "head", "body"):
         return around
-    words = {w for names in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(names).lower())}
+    names = [set(re.findall("[a-z]+", name)) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    words = {w for name in names if not name & STATES for w in name}
     if tag in ASIDE_ELEMENTS or words & ASIDE_WORDS:
-        return _ASIDE
-    if around == _PAGE and (tag == "header" or words & HEADER_WORDS):
-        return _ASIDE
-    return _ARTICLE if tag in ("article", "main") or "main" in words else around
-
-
-def blocks(html: str) -> Iterator[Block]:
-    """The blocks of a page that hold text, in order."""
-    opened: list[tuple[str, str]] = []
+        return Part(_ASIDE, around, tag not in ASIDE_ELEMENTS - {"form"} and not words & STAY_ASIDE)
+    if around.kind == _PAGE and (tag == "header" or words & HEADER_WORDS):
+        return Part(_ASIDE, around)
+    return Part(_ARTICLE, around) if tag in ("article", "main") or "main" in words else around
+
+
+def blocks(html: str) -> list[Block]:
+    """The blocks of a page that hold text, in order, once it is settled what each part of the page is."""
+    parts = [Part(_PAGE)]
+    found = list(cut(html, parts))
+    for part in reversed(parts[1:]):  # a part comes after the one around it
+        part.around.chars += part.chars
+    for part in parts[1:]:
+        aside = part.kind == _ASIDE and not (part.open_case and part.chars > parts[0].chars / 2)
+        if part.around.region == _ASIDE or aside:
+            part.region = _ASIDE
+        else:
+            part.region = _ARTICLE if part.kind == _ARTICLE else part.around.region
+    return found
+
+
+def cut(html: str, made: list[Part]) -> Iterator[Block]:
+    """Cuts a page at its block elements, in one pass, and adds its parts to ``made``, which holds the page."""
+    opened: list[tuple[str, Part]] = []
+    depth_of: Counter[str] = Counter()
+    never_closed: set[str] = set()
     parts: list[str] = []
     links = at = 0
-    region = _PAGE
+    region = made[0]
 
     def finished() -> Iterator[Block]:
         nonlocal parts, links
         text = " ".join("".join(parts).split())
         if text:
+            region.chars += len(text)
             yield Block(text, region, links)
         parts, links = [], 0
 
@@ -112,7 +154,9 @@ def blocks(html: str) -> Iterator[Block]:
             continue
         if tag in UNREAD and not closing:
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+                end = None if tag in never_closed else re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(html, at)
+                if not end:
+                    never_closed.add(tag)
                 at = end.end() if end else len(html) if tag in PLAIN else at
             continue
         if tag in BLOCKS:
@@ -120,12 +164,18 @@ def blocks(html: str) -> Iterator[Block]:
         elif tag in ("br", "td", "th"):
             parts.append(" ")
         if closing:
-            depth = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-            if depth is not None:
-                del opened[depth:]
+            while depth_of[tag]:
+                last, _ = opened.pop()
+                depth_of[last] -= 1
+                if last == tag:
+                    break
         elif tag not in EMPTY and not attributes.endswith("/"):
-            opened.append((tag, region_of(tag, attributes, region)))
-        region = opened[-1][1] if opened else _PAGE
+            part = part_of(tag, attributes, region)
+            if part is not region:
+                made.append(part)
+            opened.append((tag, part))
+            depth_of[tag] += 1
+        region = opened[-1][1] if opened else made[0]
     yield from finished()
 
 
@@ -145,7 +195,7 @@ def decided(block: Block) -> bool | None:
 
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty for null and for pages without any."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     labels = [decided(block) for block in found]
     # Distance to the nearest decided block before and after, and its label.
     near: list[list[tuple[int, bool]]] = [[] for _ in found]

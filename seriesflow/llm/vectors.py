@@ -38,10 +38,9 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """Up to PIVOTS different vectors of a sample; none of an empty table."""
+    """Up to PIVOTS different vectors of a sample of equally long ones."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED_VECTORS).select("embedding").collect()
-    different = list(dict.fromkeys(tuple(row.embedding) for row in rows))
-    return np.array([v for v in different if len(v) == len(different[0])][:PIVOTS])
+    return np.array(list(dict.fromkeys(tuple(row.embedding) for row in rows))[:PIVOTS])
 
 
 def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -51,20 +50,14 @@ def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, pivots: np.ndarray, blocks: int) -> DataFrame:
-    """The usable vectors with the places of all pivots and the block they are kept in.
-
-    Vectors of another length than the pivots take no part.
-    """
+    """The vectors, as long as the pivots, with the places of all pivots and the block they are kept in."""
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = places(matrix(batch.column("embedding"), pivots.shape[1]), pivots)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([row.tobytes() for row in seen], pa.binary())],
                                              [*batch.schema.names, "places"])
 
-    if not len(pivots):
-        return vectors.limit(0).selectExpr("vec_id", "embedding", "cast(null as binary) places", "0 block")
-    return (vectors.where(F.size("embedding") == pivots.shape[1])
-            .mapInArrow(order, "vec_id bigint, embedding array<double>, places binary")
+    return (vectors.mapInArrow(order, "vec_id bigint, embedding array<double>, places binary")
             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")))
 
 
@@ -124,10 +117,16 @@ def search(index: DataFrame, queries: DataFrame, width: int, blocks: int, query_
 
 
 def nearest_neighbours(vectors: DataFrame, asks: str, nearest: int = 10) -> DataFrame:
-    """Searches all vectors (vec_id, embedding) for the neighbours of those that meet ``asks``."""
-    known = usable(vectors)
-    sizes = known.agg(F.count("*").alias("all"), F.count_if(F.expr(asks)).alias("asking")).first()
-    blocks, query_blocks = 1 + sizes["all"] // BLOCK_VECTORS, 1 + sizes["asking"] // BLOCK_QUERIES
-    pivots = choose_pivots(known)
-    index = build_index(known, pivots, blocks).checkpoint()
-    return search(index, index.where(asks), pivots.shape[-1], blocks, query_blocks, nearest)
+    """Searches all vectors (vec_id, embedding) for the neighbours of those that meet ``asks``.
+
+    Vectors of different lengths have no distance, so each length has an index of its own.
+    """
+    known = usable(vectors).withColumn("width", F.size("embedding"))
+    found = vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    for size in known.groupBy("width").agg(F.count("*").alias("all"), F.count_if(F.expr(asks)).alias("asking")).collect():
+        if size["asking"]:
+            blocks, query_blocks = 1 + size["all"] // BLOCK_VECTORS, 1 + size["asking"] // BLOCK_QUERIES
+            own = known.where(F.col("width") == size["width"]).drop("width")
+            index = build_index(own, choose_pivots(own), blocks).checkpoint()
+            found = found.union(search(index, index.where(asks), size["width"], blocks, query_blocks, nearest))
+    return found

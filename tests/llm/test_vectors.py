@@ -40,4 +40,6 @@ def test_odd_vectors(spark):
     frame = spark.createDataFrame(odd, "vec_id int, embedding array<double>")
     rows = sorted(map(tuple, vectors.nearest_neighbours(frame, "vec_id % 100 = 0").collect()))
     assert rows == [(0, 1, 7, 1.0), (0, 2, 1, pytest.approx(2 ** 0.5))]
+    longer = spark.createDataFrame([(100, [1.0, 0.0, 0.0]), (9, [1.0, 0.0, 2.0]), (200, [3.0])], "vec_id int, embedding array<double>")
+    assert sorted(map(tuple, vectors.nearest_neighbours(frame.union(longer), "vec_id % 100 = 0").collect())) == [*rows, (100, 1, 9, 2.0)]
     assert vectors.nearest_neighbours(frame.limit(0), "vec_id % 100 = 0").count() == 0
