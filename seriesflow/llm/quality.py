@@ -90,7 +90,8 @@ def site_posteriors(scores: DataFrame) -> DataFrame:
         return F.least(F.lit(PRIOR_DOCUMENTS[1]), F.greatest(
             F.lit(PRIOR_DOCUMENTS[0]), mean * (1 - mean) / F.greatest(between - noise, F.lit(1e-9))))
 
-    sections = scores.groupBy("site", "section").agg(F.sum("score").alias("good"), F.count("*").alias("n"))
+    # Kept, as it is used several times: texts are scored once for it.
+    sections = scores.groupBy("site", "section").agg(F.sum("score").alias("good"), F.count("*").alias("n")).checkpoint()
     sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"),
                                          spread("good", "n").alias("section_prior"))
     world = sites.agg((F.sum("site_good") / F.sum("site_n")).alias("mean"),
