@@ -9,7 +9,7 @@ from seriesflow import SERIES_KEYS
 
 GROUPS = 8
 # Starts of the clustering; the one with the closest groups counts.
-STARTS = 10
+STARTS = 5
 
 
 def growth_profiles(annual: DataFrame, first_year: int, last_year: int, value: str = "median_value", keys=SERIES_KEYS) -> DataFrame:
@@ -42,7 +42,7 @@ def similar_growth_groups(profiles: DataFrame, groups: int = GROUPS, keys=SERIES
         if different == 1:
             placed = points.select(*keys, "profile", F.lit(0).alias("prediction"))
         else:
-            models = [KMeans(k=min(groups, different), seed=seed, maxIter=200, tol=1e-6).fit(points) for seed in range(STARTS)]
+            models = [KMeans(k=min(groups, different), seed=seed, maxIter=200, tol=1e-4).fit(points) for seed in range(STARTS)]
             placed = min(models, key=lambda m: m.summary.trainingCost).transform(points)
         placed = placed.select(*keys, "profile", "prediction").checkpoint()
     finally:
