@@ -3,7 +3,7 @@
 The vocabulary is a trie whose nodes carry a failure link, as in string matching: where
 no longer piece matches, the link leads to the node of what remains after the pieces
 matched so far are popped, and a count beside it says how many those are. A word is
-read once, character by character, and no piece is ever built.
+read once, byte by byte, and no piece is ever built.
 """
 
 from __future__ import annotations
@@ -27,44 +27,45 @@ WORD_PARTS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 class PieceCounter(dict):
     """Number of greedy longest-match pieces of each white-space separated word.
 
-    A part of a word that the vocabulary cannot cover counts as one unknown piece.
+    Pieces are bytes and may end within a character. A part of a word that the vocabulary
+    cannot cover counts as one unknown piece.
     """
 
-    def __init__(self, pieces: Iterable[str]):
+    def __init__(self, pieces: Iterable[bytes]):
         super().__init__()
-        self.children: list[dict[str, int]] = [{}]
+        self.children: list[dict[int, int]] = [{}]
         whole = [False]
         for piece in pieces:
             node = 0
-            for char in piece:
-                if char not in self.children[node]:
-                    self.children[node][char] = len(self.children)
+            for byte in piece:
+                if byte not in self.children[node]:
+                    self.children[node][byte] = len(self.children)
                     self.children.append({})
                     whole.append(False)
-                node = self.children[node][char]
+                node = self.children[node][byte]
             whole[node] = node > 0
         self.link: list[int | None] = [None] * len(whole)
         self.popped = [0] * len(whole)
         queue = deque([0])
         while queue:
             parent = queue.popleft()
-            for char, node in self.children[parent].items():
+            for byte, node in self.children[parent].items():
                 queue.append(node)
                 if whole[node]:
                     self.link[node], self.popped[node] = 0, 1
                     continue
                 at, count = self.link[parent], self.popped[parent]
-                while at is not None and char not in self.children[at]:
+                while at is not None and byte not in self.children[at]:
                     count += self.popped[at]
                     at = self.link[at]
                 if at is not None:
-                    self.link[node], self.popped[node] = self.children[at][char], count
+                    self.link[node], self.popped[node] = self.children[at][byte], count
 
     def part(self, text: str) -> int:
         """Pieces of a text that is matched as one."""
         node, count = 0, 0
-        for char in text:
-            while (following := self.children[node].get(char)) is None:
+        for byte in text.encode("utf-8", "replace"):
+            while (following := self.children[node].get(byte)) is None:
                 if self.link[node] is None:
                     return 1
                 count += self.popped[node]
@@ -93,14 +94,8 @@ def counter(path: str) -> PieceCounter:
         settings = json.load(file)
     alphabet = byte_alphabet()
     suffix = settings["model"].get("end_of_word_suffix") or ""
-    pieces = set()
-    for piece in settings["model"]["vocab"]:
-        raw = bytes(alphabet[char] for char in piece.removesuffix(suffix))
-        try:
-            pieces.add(raw.decode("utf-8"))
-        except UnicodeDecodeError:  # half a character: whole texts never hold it as a piece
-            continue
-    return PieceCounter(sorted(pieces - {""}))
+    return PieceCounter(bytes(alphabet[char] for char in piece.removesuffix(suffix))
+                        for piece in settings["model"]["vocab"])
 
 
 def byte_alphabet() -> dict[str, int]:

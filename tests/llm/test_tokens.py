@@ -43,7 +43,7 @@ def test_joined_stretches_equal_one_encoding():
 def test_piece_counts_equal_greedy_matching():
     rng = random.Random(7)
     pieces = {"".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(25)} - {"c"}
-    counter = wordpiece.PieceCounter(pieces)
+    counter = wordpiece.PieceCounter(map(str.encode, pieces))
 
     def greedy(text):
         count = 0
@@ -59,6 +59,16 @@ def test_piece_counts_equal_greedy_matching():
         assert counter[word] == greedy(word), word
 
 
+def test_words_with_characters_that_only_parts_of_cover():
+    """Every byte is a piece of its own, so no word of any script is unknown."""
+    counter = wordpiece.counter(jobs.vocabulary_path())
+    pieces = [b"stra", b"\xc3", b"\x9f", b"e", b"\xc3\x9f"]
+    small = wordpiece.PieceCounter(pieces[:4])
+    assert (small["straße"], wordpiece.PieceCounter(pieces)["straße"], small["xße"]) == (4, 3, 1)
+    for word in ("straße", "größe", "жизнь", "漢字漢字"):
+        assert 1 < counter[word] <= len(word.encode())
+
+
 def test_piece_counts_of_odd_and_empty_tables(spark):
     path = jobs.vocabulary_path()
     rows = {r.doc_id: r for r in wordpiece.count_pieces(documents(spark), path).collect()}
