@@ -13,6 +13,7 @@ Bands of slots, the same for all, bring similar fingerprints together for verifi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from .shingles import mixed
 SLOTS = 64
 #: Characters that decide a cut, one cut in how many places, and the longest chunk.
 ANCHOR, CUT_EVERY, LONGEST_CHUNK = 6, 256, 512
-#: Every how many steps a walk over a text longer than DENSE_CHARS takes a note.
-SAMPLED_STEPS, DENSE_CHARS = 16, 4_000
-BANDS = 16
-#: Likeness from which two documents are near duplicates.
-NEAR = 0.6
+#: Likeness from which two documents are near duplicates, and how surely a pair that is just
+#: as alike agrees in some band.
+NEAR, FOUND = 0.6, 0.92
+#: Unlike fingerprints agree in about one slot of this many, as some characters are frequent.
+CHANCE = 7
+#: Fingerprints that agree in a band by chance, on average; bands widen to keep below.
+BY_CHANCE = 200
 #: Fingerprints of a band that are compared at once, and rows that one task takes in.
 BLOCK_FINGERPRINTS, TASK_ROWS = 1_000, 50_000
 
@@ -39,27 +42,22 @@ _STEPS = 4 * LONGEST_CHUNK
 _RANDOM = mixed(np.arange(1, _STEPS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 #: Whether the walk moves on, by step and kind of character.
 _MOVES = (mixed(_RANDOM[:, None] + np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(np.int64)
-_SAMPLED = (_RANDOM >> np.uint64(20)) % np.uint64(SAMPLED_STEPS) == 0
+#: A slot without a note.
+_NONE = np.uint64(2**64 - 1)
 
 
 def fingerprints(texts: list[str | None]) -> list[str]:
     """The fingerprint of each text; those of null and empty texts are all zeros."""
     data = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
     sizes = np.array([len(d) for d in data])
-    notes = np.full((len(texts), SLOTS), -1, np.int8)
+    best = np.full(len(texts) * SLOTS, _NONE)
     if sizes.sum():
         codes = mixed(np.concatenate(data).astype(np.uint64) + np.uint64(1))
         first = np.cumsum(sizes) - sizes
         starts, ends, keys, owners = chunks(codes, first[sizes > 0], np.flatnonzero(sizes))
         kinds = np.concatenate([(codes & np.uint64(63)).astype(np.uint8), np.zeros(_STEPS, np.uint8)])
-        dense = sizes[owners] <= DENSE_CHARS
-        taken = [walk(kinds, starts[part], ends[part], keys[part], owners[part], every)
-                 for part, every in ((dense, True), (~dense, False)) if part.any()]
-        # Sorted by document, slot and hash, the first of each slot is the one to keep.
-        found = np.sort(np.concatenate(taken))
-        places = (found >> np.uint64(38)).astype(np.int64)
-        kept = np.append(True, places[1:] != places[:-1])
-        notes.reshape(-1)[places[kept]] = (found[kept] & np.uint64(15)).astype(np.int8)
+        walk(kinds, starts, ends, keys, owners * SLOTS, best)
+    notes = np.where(best == _NONE, -1, (best & np.uint64(15)).astype(np.int8)).reshape(-1, SLOTS)
     filled = notes.copy()
     for shift in range(1, SLOTS):
         if (filled >= 0).all():
@@ -89,30 +87,23 @@ def chunks(codes: np.ndarray, first: np.ndarray, texts: np.ndarray) -> tuple[np.
             texts[np.searchsorted(first, starts, side="right") - 1])
 
 
-def walk(kinds: np.ndarray, at: np.ndarray, ends: np.ndarray, keys: np.ndarray, owners: np.ndarray,
-         every_step: bool) -> np.ndarray:
-    """Notes of all chunks' walks: text and slot in the upper bits, then hash, then the note.
+def walk(kinds: np.ndarray, at: np.ndarray, ends: np.ndarray, keys: np.ndarray, slots: np.ndarray,
+         best: np.ndarray) -> None:
+    """Walks over all chunks at once and leaves each slot's smallest hash, with its note, in ``best``.
 
-    Hashes of sampled steps come before all others, so that a short text, noted at every
-    step, and a longer version of it keep the same notes.
+    ``slots`` has the first slot of each chunk's text.
     """
-    at, found = at.copy(), [np.zeros(0, np.uint64)]
     for step in range(_STEPS):
-        if step % 32 == 0:
-            going = at < ends
-            at, ends, keys, owners = at[going], ends[going], keys[going], owners[going]
+        going = at < ends
+        if not going.all():
+            at, ends, keys, slots = at[going], ends[going], keys[going], slots[going]
             if not len(at):
                 break
         kind = kinds[at]
-        if every_step or _SAMPLED[step]:
-            inside = at < ends
-            value = mixed(keys[inside] + _RANDOM[step])
-            slot = owners[inside].astype(np.uint64) * np.uint64(SLOTS) + (value & np.uint64(SLOTS - 1))
-            later = np.uint64(0 if _SAMPLED[step] else 1) << np.uint64(37)
-            found.append(slot << np.uint64(38) | later | (value >> np.uint64(31)) & np.uint64(0x1FFFFFFFF0)
-                         | (kind[inside] & 15).astype(np.uint64))
-        at += _MOVES[step][kind]
-    return np.concatenate(found)
+        value = mixed(keys + _RANDOM[step])
+        np.minimum.at(best, slots + (value >> np.uint64(58)).astype(np.int64),
+                      value << np.uint64(6) & ~np.uint64(15) | kind & np.uint64(15))
+        at = at + _MOVES[step][kind]
 
 
 def add_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -141,25 +132,42 @@ def likeness(one: str, other: str) -> Column:
     return F.greatest(F.lit(0.0), (same / SLOTS - 1 / 16) / (1 - 1 / 16))
 
 
+def bands(count: int) -> list[list[int]]:
+    """The slots of each band, for a table with ``count`` distinct fingerprints.
+
+    Wider bands bring fewer unlike fingerprints together, and take more of them to find as many pairs.
+    """
+    width = 4
+    while width < SLOTS // 4 and count > BY_CHANCE * CHANCE ** width:
+        width += 1
+    needed = ceil(log(1 - FOUND) / log(1 - (1 / 16 + 15 / 16 * NEAR) ** width))
+    disjoint = SLOTS // width
+    orders = [np.random.default_rng(k).permutation(SLOTS) if k else np.arange(SLOTS)
+              for k in range(-(-needed // disjoint))]
+    return [orders[b // disjoint][b % disjoint::disjoint][:width].tolist() for b in range(needed)]
+
+
 def near_classes(fingerprinted: DataFrame) -> DataFrame:
     """doc_id and class_id (smallest doc_id) of the documents that have a near duplicate.
 
     ``fingerprinted`` has doc_id and fingerprint. Equal fingerprints are compared as one. All
     that agree in a band are held against each other, a band with many of them block by block.
     """
-    width = SLOTS // BANDS
-    # A band takes its slots from all over the fingerprint.
-    bands = F.array(*[F.concat_ws("", F.lit(f"{b}:"), *[F.substring("fingerprint", b + 1 + k * BANDS, 1)
-                                                       for k in range(width)]) for b in range(BANDS)])
     distinct = fingerprinted.where("doc_id is not null").groupBy("fingerprint").agg(
         F.min("doc_id").cast("bigint").alias("node"), (F.min("doc_id") < F.max("doc_id")).alias("copied")).checkpoint()
-    posted = distinct.select("node", F.unhex("fingerprint").alias("notes"), F.explode(bands).alias("band"))
+    count = distinct.count()
+    banded = bands(count)
+    band = F.array(*[F.concat_ws("", F.lit(f"{b}:"), *[F.substring("fingerprint", slot + 1, 1) for slot in slots])
+                     for b, slots in enumerate(banded)])
+    posted = distinct.select("node", F.unhex("fingerprint").alias("notes"), F.explode(band).alias("band"))
     large = posted.groupBy("band").count().where(F.col("count") > BLOCK_FINGERPRINTS).select(
-        "band", F.ceil(F.col("count") / BLOCK_FINGERPRINTS).cast("int").alias("blocks"))
+        "band", "count", F.ceil(F.col("count") / BLOCK_FINGERPRINTS).cast("int").alias("blocks")).checkpoint()
     own = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
     pairs = F.expr("transform(sequence(0, blocks - 1), k -> struct(least(k, own) as i, greatest(k, own) as j))")
-    tasks = 1 + distinct.count() * BANDS // TASK_ROWS
-    links = (posted.join(broadcast_if_small(large), "band", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    # Every fingerprint of a large band is sent once per block.
+    copies = large.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    tasks = 1 + (count * len(banded) + copies) // TASK_ROWS
+    links = (posted.join(broadcast_if_small(large.drop("count")), "band", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .withColumn("own", own).withColumn("pair", F.explode(pairs))
              .select(F.xxhash64("band", "pair").alias("part"), "own", "node", "notes")
              .groupBy(F.pmod("part", F.lit(tasks)).alias("task")).applyInArrow(compare_parts, "a bigint, b bigint"))

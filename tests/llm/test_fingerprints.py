@@ -69,3 +69,33 @@ def test_copies_are_found_behind_unlike_documents(spark, monkeypatch, block):
     frame = spark.createDataFrame(rows, "doc_id int, fingerprint string")
     assert {r.doc_id: r.class_id for r in fp.near_classes(frame).collect()} == expected
     assert fp.near_classes(frame.limit(0)).count() == 0
+
+
+def test_wider_bands_for_larger_tables():
+    for count, width, number in ((0, 4, 16), (480_000, 4, 16), (1_000_000, 5, 26), (10**9, 8, 108)):
+        bands = fp.bands(count)
+        assert len(bands) == number == len({tuple(sorted(b)) for b in bands})
+        assert all(len(set(b)) == width and set(b) <= set(range(64)) for b in bands)
+
+
+def test_classes_with_wide_bands(spark, monkeypatch):
+    """The same near copies are found when a table is large enough for bands of six slots."""
+    monkeypatch.setattr(fp, "BY_CHANCE", 2e-3)
+    rng = random.Random(9)
+    rows, expected = [], {}
+    for group in range(0, 600, 10):
+        own = "".join(rng.choices("0123456789abcdef", k=64))
+        rows += [(group, own), (group + 1, own[8:16] + own[8:]), (group + 2, "".join(rng.choices("0123456789abcdef", k=64)))]
+        expected |= {group: group, group + 1: group}
+    assert len(fp.bands(180)[0]) == 6
+    assert {r.doc_id: r.class_id for r in fp.near_classes(
+        spark.createDataFrame(rows, "doc_id int, fingerprint string")).collect()} == expected
+
+
+def test_a_change_in_a_long_text_moves_few_notes():
+    """Every part of a long text counts: another second half changes about half of the notes."""
+    rng = random.Random(10)
+    text, other = made_up(rng, 20_000), made_up(rng, 20_000)
+    half = len(text) // 2
+    whole, mixed = fp.fingerprints([text, text[:half] + other[half:]])
+    assert 0.15 < alike(whole, mixed) < 0.75
