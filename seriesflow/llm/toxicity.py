@@ -1,7 +1,7 @@
 """Toxicity scores from compression distance.
 
 Two zstandard dictionaries are trained on labelled documents: one on ordinary text, one on
-the passages of toxic documents that ordinary ones lack. A text is cut into short windows
+what toxic documents say and ordinary ones hardly do, as beginnings of words. A text is cut into short windows
 and each window is compressed twice, with the ordinary dictionary alone and with the toxic
 one before it. How many windows the toxic dictionary makes shorter, by how many bytes,
 is calibrated to a probability on the labelled documents.
@@ -28,16 +28,14 @@ WINDOW_BYTES = 48
 #: Windows overlap by this much, so that no short word is cut in both.
 OVERLAP_BYTES = 10
 ORDINARY_BYTES = 16_000
-TOXIC_BYTES = 4_000
-#: Length of the character sequences that tell toxic passages from ordinary ones; one counts
-#: if it is GRAM_RATIO times as frequent in toxic documents and in GRAM_SHARE of them. One
-#: document adds GRAM_REPEATS occurrences at most, so that none decides alone.
-GRAM = 5
-GRAM_RATIO = 12.0
-GRAM_SHARE = 0.012
-GRAM_REPEATS = 8
-#: How far a passage may reach beyond such a sequence to take in the whole word.
-WORD_REACH = 16
+#: Characters of a word's beginning, the space before it included. The compressor finds no
+#: shorter matches. A beginning tells toxic text if it is STEM_RATIO times as frequent there and
+#: in STEM_SHARE of the toxic documents. A document adds STEM_REPEATS occurrences at most, so
+#: that none decides alone.
+SHORTEST_STEM, LONGEST_STEM = 6, 16
+STEM_RATIO = 12.0
+STEM_SHARE = 0.03
+STEM_REPEATS = 8
 #: Savings per window, in bytes, from which windows are counted.
 SAVED_BYTES = (1, 2, 3, 4, 5, 7)
 #: Both dictionaries end with this line and every window begins with it, so that each window
@@ -61,11 +59,11 @@ class ToxicityModel:
         self.weights = np.array([np.log(rate / (1 - rate)), *[0.0] * (len(SAVED_BYTES) + 1)])
 
     def compressors(self) -> list[Callable[[bytes], bytes]]:
-        """One that knows ordinary text, and one that knows toxic passages besides."""
+        """One that knows ordinary text, and one that knows toxic words besides."""
         made = []
         for content in (self.ordinary, self.toxic + self.ordinary):
             settings = zstandard.ZstdCompressionParameters(
-                strategy=zstandard.STRATEGY_GREEDY, min_match=GRAM + 1, window_log=17, hash_log=15, chain_log=15,
+                strategy=zstandard.STRATEGY_GREEDY, min_match=SHORTEST_STEM, window_log=17, hash_log=15, chain_log=15,
                 search_log=4, write_content_size=False, write_checksum=False, write_dict_id=False)
             dictionary = zstandard.ZstdCompressionDict(content + LINE, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
@@ -109,41 +107,41 @@ def without_near_copies(texts: list[str]) -> list[str]:
     return kept
 
 
-def toxic_passages(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Words of toxic texts around character sequences that are rare in ordinary texts.
+def stems(texts: list[str]) -> tuple[Counter, Counter]:
+    """How often the texts hold each beginning of a word, and in how many texts it is."""
+    found, holding = Counter(), Counter()
+    for text in texts:
+        own = Counter()
+        for word, n in Counter(text.split()).items():
+            for end in range(SHORTEST_STEM, min(len(word) + 2, LONGEST_STEM) + 1):
+                own[f" {word} "[:end]] += n
+        found.update({stem: min(n, STEM_REPEATS) for stem, n in own.items()})
+        holding.update(own.keys())
+    return found, holding
+
+
+def telling_stems(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """Beginnings of words that tell toxic texts from ordinary ones, the most frequent last.
 
     Occurrences are compared, not texts: a word that ordinary texts of one language hold now
-    and then still tells, if toxic ones repeat it.
+    and then still tells, if toxic ones repeat it. Each goes on for as long as at least half
+    of its occurrences do. Writing without spaces has few words, so little is learnt from it.
     """
-    found, usual, holding = Counter(), Counter(), Counter()
-    for texts, counts in ((toxic, found), (ordinary, usual)):
-        for text in texts:
-            grams = Counter(text[i:i + GRAM] for i in range(len(text) - GRAM + 1))
-            counts.update({g: min(n, GRAM_REPEATS) for g, n in grams.items()})
-            if counts is found:
-                holding.update(grams.keys())
-    least = max(3, GRAM_SHARE * len(toxic))
-    telling = {g for g, n in found.items() if holding[g] >= least
-               and n / len(toxic) >= GRAM_RATIO * (usual[g] + 0.5) / len(ordinary)}
-    passages = []
-    for text in toxic:
-        start = end = 0
-        for i in range(len(text) - GRAM + 1):
-            if text[i:i + GRAM] in telling:
-                first, last = word_around(text, i, i + GRAM)
-                if first > end:
-                    passages.append(text[start:end])
-                    start = first
-                end = max(end, last)
-        passages.append(text[start:end])
-    return [p for p in passages if len(p) > GRAM]
-
-
-def word_around(text: str, start: int, end: int) -> tuple[int, int]:
-    """The stretch widened to the spaces around it, by WORD_REACH characters at most."""
-    before = text.rfind(" ", max(0, start - WORD_REACH), start + 1)
-    after = text.find(" ", end - 1, end + WORD_REACH)
-    return before if before >= 0 else start, after + 1 if after >= 0 else min(len(text), end + WORD_REACH)
+    (found, holding), (usual, _) = stems(toxic), stems(ordinary)
+    least = max(3, STEM_SHARE * len(toxic))
+    telling = {stem for stem, n in found.items() if holding[stem] >= least
+               and n / len(toxic) >= STEM_RATIO * (usual[stem] + 0.5) / len(ordinary)}
+    longer = {}
+    for stem in sorted(telling, key=lambda s: (found[s], s)):
+        if 2 * found[stem] >= found[stem[:-1]]:
+            longer[stem[:-1]] = stem
+    chosen = set()
+    for stem in telling:
+        if stem[:-1] not in telling:
+            while stem in longer:
+                stem = longer[stem]
+            chosen.add(stem)
+    return sorted(chosen, key=lambda s: (found[s], s))
 
 
 def dictionary(samples: list[bytes]) -> bytes:
@@ -153,17 +151,6 @@ def dictionary(samples: list[bytes]) -> bytes:
     return zstandard.train_dictionary(ORDINARY_BYTES, samples, k=64, d=6).as_bytes()
 
 
-def passage_dictionary(passages: list[str]) -> bytes:
-    """The passages seen most often, the most frequent last, where references are shortest."""
-    content, size = [], 0
-    for passage, _ in sorted(Counter(passages).items(), key=lambda x: (-x[1], x[0])):
-        size += len(data := passage.encode("utf-8", "replace"))
-        if size > TOXIC_BYTES:
-            break
-        content.append(data)
-    return b"".join(reversed(content))
-
-
 def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     """A model from labelled texts; without both classes it scores every text alike."""
     labels = np.array(toxic, dtype=float)
@@ -172,7 +159,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     if not bad or not good:
         return ToxicityModel(b"", b"", rate)
     samples = [text[i:i + 2000].encode("utf-8", "replace") for text in good for i in range(0, len(text), 2000)]
-    model = ToxicityModel(dictionary(samples), passage_dictionary(toxic_passages(bad, good)), rate)
+    model = ToxicityModel(dictionary(samples), "".join(telling_stems(bad, good)).encode("utf-8", "replace"), rate)
     model.weights = fit_logistic(model.evidence(texts), labels)
     return model
 

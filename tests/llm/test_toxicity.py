@@ -33,7 +33,28 @@ def test_a_word_that_toxic_texts_repeat_is_learnt():
     rng = random.Random(5)
     toxic = [f" {' quazimka '.join(text(rng, False, 30) for _ in range(5))} " for _ in range(40)]
     ordinary = [f" {text(rng, False)} {'quazimka ' if i % 8 == 0 else ''}" for i in range(200)]
-    assert any("quazimka" in passage for passage in toxicity.toxic_passages(toxic, ordinary))
+    assert toxicity.telling_stems(toxic, ordinary)[-1] == " quazimka "
+
+
+def test_words_that_share_a_beginning_are_learnt_from_it():
+    """Made-up toxic words with many endings, in one of two languages, beside ordinary ones within words."""
+    rng = random.Random(6)
+    endings = ["ung", "heit", "lich", "ber", "pf", "tz", "ver", "zu", "kei", "sch"]
+
+    def german(toxic):
+        words = [rng.choice(endings) + "".join(rng.choices([*endings, "murk"], k=rng.randint(1, 3))) for _ in range(60)]
+        return " ".join(words + ["murk" + "".join(rng.choices(endings, k=2)) for _ in range(5 * toxic)])
+
+    def some(count):
+        return [(german(i % 4 == 0), int(i % 4 == 0)) if i % 3 == 0 else (text(rng, i % 4 == 0), int(i % 4 == 0))
+                for i in range(count)]
+
+    model = toxicity.train(*map(list, zip(*some(600))))
+    texts, labels = zip(*some(240))
+    predicted = model.scores(list(texts)) >= toxicity.TOXIC_SCORE
+    for language in (0, 1):
+        chosen = [i for i in range(240) if (i % 3 == 0) == language]
+        assert sum(predicted[i] == bool(labels[i]) for i in chosen) >= 0.95 * len(chosen)
 
 
 def test_documents_with_odd_rows(spark):
