@@ -9,53 +9,59 @@ from seriesflow.operators.running import QUARTILES, running_summaries, summaries
 from seriesflow.plans import inputs
 from seriesflow.plans.storage import application_order
 from seriesflow.plans.workspace import job_folder
-from seriesflow.sources.stores import overwrite_partitions, read_if_exists
+from seriesflow.sources.stores import read_if_exists
 from seriesflow.sources.tables import read_table
 
 GROUP = ("variable", "unit", "year")
-STORED_SCHEMA = ("variable STRING, unit STRING, year INT, position INT, n_values BIGINT, summary BINARY, "
-                 "p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, release_id BIGINT")
-# Releases added in one pass, which bounds the summaries that a group holds at once.
-RELEASES_AT_ONCE = 64
+GROUP_SCHEMA = "variable STRING, unit STRING, year INT, release_id BIGINT, n_values BIGINT"
+SUMMARY_SCHEMA = f"{GROUP_SCHEMA}, summary BINARY, run INT"
+QUARTILE_SCHEMA = f"{GROUP_SCHEMA}, {', '.join(f'{name} DOUBLE' for name in QUARTILES)}, run INT"
 
 
 def quartiles_after_release(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
     """Quartiles per variable, unit and year over all values published up to each release.
 
-    Each release's summaries, which stand for everything up to it, are stored once. A new
-    release is merged with the newest ones, and only its own lines are read. A release counts
-    when it is logged, after its summaries are in place, so a stopped run resumes
-    (``stop_after`` ends this one after so many releases). Where a release turns up that landed
-    before some already added, those after it are added again.
+    Each release's own summaries are stored once, so only the lines of new releases are read,
+    all in one pass. The quartiles after each new release are computed from the summaries and
+    stored, so a later release changes no earlier row. A run's releases count when they are
+    logged, after all else is in place, so a stopped run is repeated (``stop_after`` ends this
+    one after so many releases). Where a release turns up that landed before some already
+    added, the quartiles after it are computed again.
     """
     base = job_folder(spark, "quartiles_after_release", folder)
     order = application_order(inputs.releases(spark, folder))
-    log = read_if_exists(spark, f"{base}/log", "release_id BIGINT")
-    done = set() if log is None else {r[0] for r in log.distinct().collect()}
-    first = next((i for i, release in enumerate(order) if release not in done), len(order))
+    runs = logged_runs(spark, base)
+    first = next((i for i, release in enumerate(order) if release not in runs), len(order))
     last = len(order) if stop_after is None else min(len(order), first + stop_after)
-    for start in range(first, last, RELEASES_AT_ONCE):
-        add_releases(spark, folder, base, order, start, min(last, start + RELEASES_AT_ONCE))
-    known = spark.createDataFrame([(r,) for r in order[:last]], "release_id BIGINT")
-    return stored_summaries(spark, base).join(broadcast_if_small(known), "release_id", "left_semi").select(
+    if first < last:
+        add_releases(spark, folder, base, order[:last], first, runs)
+        runs = logged_runs(spark, base)
+    newest = spark.createDataFrame([(r, runs[r][-1]) for r in order[:last]], "release_id BIGINT, run INT")
+    return stored(spark, f"{base}/quartiles", QUARTILE_SCHEMA).join(broadcast_if_small(newest), ["release_id", "run"], "left_semi").select(
         "release_id", *GROUP, "n_values", *QUARTILES)
 
 
-def stored_summaries(spark: SparkSession, base: str) -> DataFrame:
-    stored = read_if_exists(spark, f"{base}/summaries", STORED_SCHEMA)
-    return spark.createDataFrame([], STORED_SCHEMA) if stored is None else stored
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    rows = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
-def add_releases(spark: SparkSession, folder: str, base: str, order: list[int], start: int, stop: int) -> None:
-    """Stores the summaries of the releases ``order[start:stop]``, given those before them."""
-    added = order[start:stop]
-    positions = F.broadcast(spark.createDataFrame(list(zip(added, range(start, stop))), "release_id BIGINT, position INT"))
-    lines = read_table(spark, folder, "wage_obs").where(F.col("release_id").isin(added))
+def logged_runs(spark: SparkSession, base: str) -> dict[int, list[int]]:
+    """The runs that added each release, in order: the first has its summaries, the last its quartiles."""
+    runs: dict[int, list[int]] = {}
+    for release, run in sorted(map(tuple, stored(spark, f"{base}/runs", "release_id BIGINT, run INT").collect())):
+        runs.setdefault(release, []).append(run)
+    return runs
+
+
+def add_releases(spark: SparkSession, folder: str, base: str, order: list[int], first: int, runs: dict[int, list[int]]) -> None:
+    """Stores the quartiles after the releases ``order[first:]``, and the summaries of those that are new."""
+    run = 1 + max((r[-1] for r in runs.values()), default=0)
+    new = F.broadcast(spark.createDataFrame([(r,) for r in order[first:] if r not in runs], "release_id BIGINT"))
+    lines = read_table(spark, folder, "wage_obs").join(new, "release_id", "left_semi")
     values = cleaning.clean_lines(cleaning.validated_lines(lines)).where("month is not null")
-    earlier = F.broadcast(spark.createDataFrame([(r,) for r in order[:start]], "release_id BIGINT"))
-    newest = F.max_by(F.struct("position", "release_id", "n_values", "summary"), "position")
-    before = (stored_summaries(spark, base).join(earlier, "release_id", "left_semi")
-              .groupBy(*GROUP).agg(newest.alias("_newest")).select(*GROUP, "_newest.*"))
-    running = running_summaries(before, summaries_by_release(values, GROUP).join(positions, "release_id"), GROUP)
-    overwrite_partitions(running, f"{base}/summaries", ["release_id"])
-    spark.createDataFrame([(r,) for r in added], "release_id BIGINT").coalesce(1).write.mode("append").parquet(f"{base}/log")
+    summaries_by_release(values, GROUP).write.mode("overwrite").parquet(f"{base}/summaries/run={run}")
+    positions = spark.createDataFrame([(r, runs.get(r, [run])[0], i) for i, r in enumerate(order)], "release_id BIGINT, run INT, position INT")
+    files = stored(spark, f"{base}/summaries", SUMMARY_SCHEMA).join(broadcast_if_small(positions), ["release_id", "run"])
+    running_summaries(files, GROUP, first).write.mode("overwrite").parquet(f"{base}/quartiles/run={run}")
+    spark.createDataFrame([(r, run) for r in order[first:]], "release_id BIGINT, run INT").coalesce(1).write.mode("append").parquet(f"{base}/runs")

@@ -77,3 +77,15 @@ def test_distinct_lines_and_key_audit_with_a_hot_copy_group(spark):
     hot_copies = sum(1 for r in lines if r[1] == 500 and r[0] == 2)
     # (TR01, a, 2023-05): once by releases 1 and 3, by release 2 once plus the hot copies
     assert audit[("TR01", 2023, 5)] == (hot_copies + 3, 3)
+
+
+def test_only_lines_with_a_repeated_number_are_marked(spark):
+    """Made-up lines sent once to four times, two that differ under one number, and two without a number."""
+    t = datetime.datetime(2024, 1, 1)
+    rows = [(1, n, "wage", "TR00", "a", "zl", 2023, 1, str(n), t) for n in range(200) for _ in range(1 + (n in (7, 70, 190)) + 2 * (n in (70, 130)))]
+    rows += [(2, 5, "wage", "TR00", "a", "zl", 2023, 1, value, t) for value in "12"]
+    rows += [(2, None, "wage", "TR00", "a", "zl", 2023, 1, "3", t)] * 2
+    wage_obs = spark.createDataFrame(rows, LINE_DDL)
+    assert sorted(map(str, cleaning.distinct_lines(wage_obs).collect())) == sorted(map(str, wage_obs.distinct().collect()))
+    marked = {r["_block"]: r["_repeated"] for r in cleaning.repeated_line_numbers(wage_obs.where("line_no < 128 or release_id = 2")).collect()}
+    assert len(marked) == 3 and 1 << 7 in marked.values() and 1 << 5 in marked.values()
