@@ -47,6 +47,11 @@ def seasonal_factors(with_trend: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return raw.select(*keys, "month", factor.alias("seasonal_factor"))
 
 
+def factors_by_month():
+    """Aggregate of a series' seasonal factors, January's first."""
+    return F.array(*[F.max(F.when(F.col("month") == m, F.col("seasonal_factor"))) for m in range(1, 13)]).alias("_factors")
+
+
 def seasonal_adjustment(current: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Monthly values with trend, seasonal factor and seasonally adjusted value.
 
@@ -55,8 +60,9 @@ def seasonal_adjustment(current: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """
     keys = list(keys)
     with_trend = centred_trend(current, keys)
-    factors = seasonal_factors(with_trend, keys)
-    out = with_trend.join(factors, [*keys, "month"], "left")
+    # One row per series, so that the join needs no shuffle by month.
+    factors = seasonal_factors(with_trend, keys).groupBy(*keys).agg(factors_by_month())
+    out = with_trend.join(factors, keys, "left").withColumn("seasonal_factor", F.get("_factors", F.col("month") - 1))
     return out.select(*keys, "year", "month", "value", "trend", "seasonal_factor",
                       safe_ratio("value", "seasonal_factor").alias("adjusted_value"))
 
@@ -79,20 +85,19 @@ def wage_forecast(current: DataFrame, keys=SERIES_KEYS, horizon: int = FORECAST_
     sums = adjusted.where(y.isNotNull()).groupBy(*keys).agg(
         F.max("_last").alias("_last"), F.count("*").alias("_n"), F.sum(w).alias("_w"), F.sum(w * x).alias("_wx"),
         F.sum(w * y).alias("_wy"), F.sum(w * x * x).alias("_wxx"), F.sum(w * x * y).alias("_wxy"),
+        factors_by_month(),
     ).where(F.col("_n") >= 2)
     slope = F.coalesce(F.try_divide(F.col("_w") * F.col("_wxy") - F.col("_wx") * F.col("_wy"),
                                     F.col("_w") * F.col("_wxx") - F.col("_wx") * F.col("_wx")), F.lit(0.0))
     # The line's level in the last month.
     level = (F.col("_wy") - slope * F.col("_wx")) / F.col("_w")
-    steps = sums.select(*keys, "_last", slope.alias("_b"), level.alias("_a"),
+    steps = sums.select(*keys, "_last", "_factors", slope.alias("_b"), level.alias("_a"),
                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     target = F.col("_last") + F.col("horizon")
-    steps = steps.select(*keys, "horizon", (F.col("_a") + F.col("_b") * F.col("horizon")).alias("_level"),
+    out = steps.select(*keys, "horizon", "_factors", (F.col("_a") + F.col("_b") * F.col("horizon")).alias("_level"),
                          F.floor(target / 12).cast("int").alias("year"),
                          (target % 12 + 1).cast("int").alias("month"))
-    factors = seasonal_factors(centred_trend(current, keys), keys)
-    out = steps.join(factors, [*keys, "month"], "left")
-    forecast = F.col("_level") * F.coalesce(F.col("seasonal_factor"), F.lit(1.0))
+    forecast = F.col("_level") * F.coalesce(F.get("_factors", F.col("month") - 1), F.lit(1.0))
     return out.select(*keys, "year", "month", "horizon", forecast.alias("forecast"))
 
 

@@ -19,4 +19,5 @@ def wage_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts made from the months up to 2024-04 against the year that followed."""
-    return rounded(seasonal.forecast_backtest(inputs.current_values(spark, folder), 2024, 4))
+    return rounded(inputs.per_series(
+        spark, folder, lambda current, keys: seasonal.forecast_backtest(current, 2024, 4, keys), together=True))

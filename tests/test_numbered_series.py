@@ -6,7 +6,7 @@ import pytest
 
 from seriesflow import SERIES_KEYS
 from seriesflow.operators import cleaning, current as current_ops, numbered
-from seriesflow.plans import analyses, ingest, report
+from seriesflow.plans import analyses, ingest, report, seasonal
 from tests.conftest import data_folder
 from tests.test_hot_groups import LINE_DDL, RELEASE_DDL, _lines, _releases
 
@@ -27,7 +27,7 @@ def test_numbered_series_have_the_same_current_values(spark, together):
 
 
 @pytest.mark.parametrize("job", [
-    analyses.monthly_mean_latest, ingest.revision_stats, report.report_series], ids=lambda j: j.__name__)
+    analyses.monthly_mean_latest, ingest.revision_stats, report.report_series, seasonal.forecast_backtest], ids=lambda j: j.__name__)
 def test_months_are_shuffled_without_names(spark, job):
     """Names are shuffled by series, never with a year or month, except in lines sent more than once."""
     plan = job(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
