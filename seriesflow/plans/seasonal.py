@@ -9,7 +9,7 @@ from seriesflow.plans.workspace import rounded
 
 def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonally adjusted monthly series, next to raw values, trend and factors."""
-    return rounded(seasonal.seasonal_adjustment(inputs.current_values(spark, folder)))
+    return rounded(inputs.per_series(spark, folder, seasonal.seasonal_adjustment, together=True))
 
 
 def wage_forecast(spark: SparkSession, folder: str) -> DataFrame:
