@@ -14,7 +14,7 @@ def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
 
 def wage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of the next twelve months of each series from its history."""
-    return rounded(seasonal.wage_forecast(inputs.current_values(spark, folder)))
+    return rounded(inputs.per_series(spark, folder, seasonal.wage_forecast, together=True))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
