@@ -103,3 +103,10 @@ def test_release_changes_send_no_names(spark):
     assert sorted(map(tuple, changes.collect())) == [(2, 1, 1, 0), (3, 0, 0, 1)]
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "variable" in line]
+
+
+def test_many_repeated_lines_do_not_shuffle_the_others(spark):
+    """Two million made-up lines, all sent twice."""
+    lines = spark.range(2_200_000).selectExpr("id AS release_id", "1 AS line_no", "explode(array('a', 'a')) AS value")
+    plan = cleaning.distinct_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

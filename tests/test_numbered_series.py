@@ -27,7 +27,8 @@ def test_numbered_series_have_the_same_current_values(spark, together):
 
 
 @pytest.mark.parametrize("job", [
-    analyses.monthly_mean_latest, ingest.revision_stats, report.report_series, seasonal.forecast_backtest, seasonal.seasonal_adjustment, seasonal.wage_forecast, analyses.series_gaps, analyses.latest_year], ids=lambda j: j.__name__)
+    analyses.latest_year, analyses.series_gaps, analyses.monthly_mean_latest, ingest.revision_stats, report.report_series,
+    seasonal.seasonal_adjustment, seasonal.wage_forecast, seasonal.forecast_backtest], ids=lambda j: j.__name__)
 def test_months_are_shuffled_without_names(spark, job):
     """Names are shuffled by series, never with a year or month, except in lines sent more than once."""
     plan = job(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
