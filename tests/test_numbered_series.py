@@ -7,6 +7,7 @@ import pytest
 from seriesflow import SERIES_KEYS
 from seriesflow.operators import cleaning, current as current_ops, numbered
 from seriesflow.plans import analyses, ingest, report, seasonal
+from seriesflow.sources.stores import CurrentTable
 from tests.conftest import data_folder
 from tests.test_hot_groups import LINE_DDL, RELEASE_DDL, _lines, _releases
 
@@ -35,3 +36,25 @@ def test_months_are_shuffled_without_names(spark, job):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert any("_series" in line for line in shuffles)
     assert not [line for line in shuffles if "unit" in line and "line_no" not in line and ("year" in line or "month" in line)]
+
+
+def test_months_merged_by_year_are_the_current_values(spark):
+    """Made-up lines: revisions, copies, a null value that wins, and a series with a null name."""
+    t = datetime.datetime(2024, 1, 1)
+    rows = _lines() + [(1, 900, "wage", "TR00", None, "a", 2023, 1, "1", t)]
+    clean = cleaning.clean_lines(cleaning.validate_rows(spark.createDataFrame(rows, LINE_DDL)))
+    releases = spark.createDataFrame(_releases(), RELEASE_DDL)
+    got, want = current_ops.current_values_by_year(clean, releases), current_ops.current_values(clean, releases)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_stored_lines_are_merged_with_names_once_per_year(spark, scratch):
+    """A task that reads a large part holds a row per series and year, not one per month."""
+    clean = cleaning.clean_lines(cleaning.validate_rows(spark.createDataFrame(_lines(), LINE_DDL)))
+    table = CurrentTable(spark, f"{scratch}/current")
+    table.add(clean, "1")
+    plan = table.current(spark.createDataFrame(_releases(), RELEASE_DDL))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "unit" in line]
+    assert shuffles and not any("month" in line for line in shuffles)
+    assert "SortAggregate" not in plan
