@@ -34,19 +34,17 @@ def similar_growth_groups(profiles: DataFrame, groups: int = GROUPS, keys=SERIES
     different profiles than groups, each of these is a group.
     """
     profiles = profiles.checkpoint()
-    points = profiles.where("profile is not null").select(*keys, "profile", array_to_vector("profile").alias("features")).persist()
-    try:
-        different = points.select("profile").distinct().limit(groups + 1).count()
-        if different == 0:
-            return profiles.select(*keys, F.lit(None).cast("int").alias("growth_group"), F.lit(None).cast("double").alias("distance"))
-        if different == 1:
-            placed = points.select(*keys, "profile", F.lit(0).alias("prediction"))
-        else:
-            models = [KMeans(k=min(groups, different), seed=seed, maxIter=200, tol=1e-4).fit(points) for seed in range(STARTS)]
-            placed = min(models, key=lambda m: m.summary.trainingCost).transform(points)
-        placed = placed.select(*keys, "profile", "prediction").checkpoint()
-    finally:
-        points.unpersist()
+    # Not persisted, as k-means then keeps its vectors itself, ready for use, instead of decoding rows in every step.
+    points = profiles.where("profile is not null").select(*keys, "profile", array_to_vector("profile").alias("features"))
+    different = points.select("profile").distinct().limit(groups + 1).count()
+    if different == 0:
+        return profiles.select(*keys, F.lit(None).cast("int").alias("growth_group"), F.lit(None).cast("double").alias("distance"))
+    if different == 1:
+        placed = points.select(*keys, "profile", F.lit(0).alias("prediction"))
+    else:
+        models = [KMeans(k=min(groups, different), seed=seed, maxIter=200, tol=1e-4).fit(points) for seed in range(STARTS)]
+        placed = min(models, key=lambda m: m.summary.trainingCost).transform(points)
+    placed = placed.select(*keys, "profile", "prediction").checkpoint()
     size = len(placed.first()["profile"])
     means = placed.groupBy("prediction").agg(F.array(*[F.avg(F.col("profile")[i]) for i in range(size)]).alias("centre"))
     # One row per group.

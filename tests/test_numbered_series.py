@@ -5,8 +5,8 @@ import datetime
 import pytest
 
 from seriesflow import SERIES_KEYS
-from seriesflow.operators import cleaning, current as current_ops, numbered
-from seriesflow.plans import analyses, ingest, report, seasonal
+from seriesflow.operators import cleaning, current as current_ops, numbered, summaries
+from seriesflow.plans import analyses, economy, ingest, report, seasonal
 from seriesflow.sources.stores import CurrentTable
 from tests.conftest import data_folder
 from tests.test_hot_groups import LINE_DDL, RELEASE_DDL, _lines, _releases
@@ -58,3 +58,31 @@ def test_stored_lines_are_merged_with_names_once_per_year(spark, scratch):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "unit" in line]
     assert shuffles and not any("month" in line for line in shuffles)
     assert "SortAggregate" not in plan
+
+
+def _growing_series(t):
+    """Made-up lines: a series with every compared year, one with older years only, and one of an unknown release."""
+    rows = [(1, y, "wage", "TR00", "all", "a", y, 1, str(100 + (y - 2015) ** 2), t) for y in range(2015, 2025)]
+    return rows + [(1, 1, "wage", "TR00", "all", "old", 2010, 1, "5", t), (99, 1, "wage", "TR00", "all", "unknown", 2020, 1, "5", t)]
+
+
+def test_medians_within_a_year_are_those_of_its_months(spark):
+    """Made-up lines: even and odd counts, a null value among others, and a year of null values."""
+    t = datetime.datetime(2024, 1, 1)
+    values = {2020: ["3,3", "1", "2,1", "7"], 2021: ["5", "1,7", "9"], 2022: ["4", "", "1"], 2023: ["", "NA"], 2024: [str(m) for m in range(12)]}
+    rows = [(1, 100 * y + m, "wage", "TR00", "all", "a", y, m, v, t) for y, vs in values.items() for m, v in enumerate(vs, 1)]
+    clean = cleaning.clean_lines(cleaning.validate_rows(spark.createDataFrame(_lines() + rows, LINE_DDL)))
+    releases = spark.createDataFrame(_releases(), RELEASE_DDL)
+    medians = numbered.annual_median(numbered.current_years(clean, releases))
+    want = summaries.annual_median(current_ops.current_values(clean, releases))
+    assert sorted(map(str, numbered.with_names(medians, clean).collect())) == sorted(map(str, want.collect()))
+    plan = medians._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan and "ObjectHash" not in plan
+
+
+def test_series_without_compared_years_have_no_growth_group(spark, scratch):
+    t = datetime.datetime(2024, 1, 1)
+    spark.createDataFrame(_growing_series(t), LINE_DDL).write.parquet(f"{scratch}/wage_obs.parquet")
+    spark.createDataFrame(_releases(), RELEASE_DDL).write.parquet(f"{scratch}/releases.parquet")
+    found = {r.unit: (r.growth_group, r.distance) for r in economy.similar_growth_groups(spark, scratch).collect()}
+    assert found == {"a": (1, 0.0), "old": (None, None)}
